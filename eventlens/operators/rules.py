@@ -232,13 +232,17 @@ def _verdict(stats: DataFrame) -> DataFrame:
     agg = F.col("aggregator_function_type")
     limit = F.col("limit").cast("decimal(38,8)")
     op = F.col("limit_operator_type")
-    avg = F.when(F.col("f_cnt") > 0, F.col("f_sum") / F.col("f_cnt"))
+    # Narrow operands keep 14 fractional digits in the quotient before the
+    # half-up rounding to 8 places.
+    avg = F.when(
+        F.col("f_cnt") > 0, F.col("f_sum").cast("decimal(28,4)") / F.col("f_cnt").cast("decimal(10,0)")
+    )
+    out = "decimal(38,8)"
     value = (
-        F.when(agg == "SUM", F.col("f_sum"))
-        .when(agg == "MIN", F.col("f_min"))
-        .when(agg == "MAX", F.col("f_max"))
-        .when(agg == "AVG", avg)
-        .cast("decimal(38,8)")
+        F.when(agg == "SUM", F.col("f_sum").cast(out))
+        .when(agg == "MIN", F.col("f_min").cast(out))
+        .when(agg == "MAX", F.col("f_max").cast(out))
+        .when(agg == "AVG", avg.cast(out))
     )
     hit = F.when(
         agg == "AVG", compare(F.col("f_sum").cast("decimal(38,8)"), op, limit * F.col("f_cnt"))
