@@ -110,3 +110,30 @@ def sql_over_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register parsed orders as the view ``orders`` and scan it with SQL."""
     order_rows(spark, data_dir).select("id", "name", "book", "price").createOrReplaceTempView("orders")
     return spark.sql(SCAN_SQL)
+
+
+# --- reference SQL (DuckDB) ---------------------------------------------------
+
+_PARSED = (
+    "(SELECT line_no, string_split(regexp_replace(line, '^[ \\t\\n\\r\\f\\v]+|[ \\t\\n\\r\\f\\v]+$', '', 'g'), ' ') AS f "
+    "FROM order_lines)"
+)
+DELIMITED_INGEST_SQL = (
+    "SELECT line_no, CAST(f[1] AS BIGINT) AS id, f[2] AS name, f[3] AS book, CAST(f[4] AS DOUBLE) AS price "
+    f"FROM {_PARSED} WHERE len(f) = 4 AND regexp_full_match(f[1], '[+-]?[0-9]+') "
+    "AND regexp_full_match(f[4], '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?')"
+)
+GROUPED_SUM_SQL = f"SELECT name, sum(price) AS total FROM ({DELIMITED_INGEST_SQL}) GROUP BY name"
+RANKED_TOTALS_SQL = (
+    "SELECT row_number() OVER (ORDER BY total DESC, name) AS position, name, total FROM (" + GROUPED_SUM_SQL + ")"
+)
+SQL_OVER_VIEWS_SQL = f"SELECT id, name, price FROM ({DELIMITED_INGEST_SQL}) WHERE price >= 100"
+
+ORACLE_SQL = {
+    "delimited_ingest": DELIMITED_INGEST_SQL,
+    "grouped_sum": GROUPED_SUM_SQL,
+    "ranked_totals": RANKED_TOTALS_SQL,
+    "book_orders_sql_job": RANKED_TOTALS_SQL,
+    "delimited_sink": GROUPED_SUM_SQL,
+    "sql_over_views": SQL_OVER_VIEWS_SQL,
+}

@@ -316,3 +316,75 @@ def event_time_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return payments(spark, data_dir).select(
         "arrival_seq", ts.alias("ts"), sec.alias("ts_second"), text.alias("text"), back.alias("back_ms")
     )
+
+
+# --- reference SQL (DuckDB) for the queries whose result SQL states exactly ---
+
+_PAYEE_FRAME = (
+    "q.payee_id = p.payee_id AND q.event_time BETWEEN p.event_time - 1200000 AND p.event_time "
+    "AND (q.event_time < p.event_time OR q.arrival_seq <= p.arrival_seq)"
+)
+TRAILING_SUM_SQL = (
+    "SELECT arrival_seq, payee_id, CAST((SELECT sum(q.payment_amount) FROM payments q WHERE "
+    + _PAYEE_FRAME
+    + ") AS DECIMAL(28,4)) AS value FROM payments p"
+)
+TRAILING_AVG_SQL = (
+    "SELECT arrival_seq, payee_id, CAST((SELECT round(sum(q.payment_amount) / count(q.payment_amount), 8) "
+    "FROM payments q WHERE " + _PAYEE_FRAME + ") AS DECIMAL(22,8)) AS value FROM payments p"
+)
+TRAILING_MIN_SQL = (
+    "SELECT arrival_seq, payee_id, (SELECT min(q.payment_amount) FROM payments q WHERE "
+    + _PAYEE_FRAME
+    + ") AS value FROM payments p"
+)
+TRAILING_MAX_SQL = (
+    "SELECT arrival_seq, payee_id, (SELECT max(q.payment_amount) FROM payments q WHERE "
+    + _PAYEE_FRAME
+    + ") AS value FROM payments p"
+)
+TRAILING_COUNT_SQL = (
+    "SELECT arrival_seq, payee_id, (SELECT count(*) FROM payments q WHERE " + _PAYEE_FRAME + ") AS value FROM payments p"
+)
+TRAILING_AS_ARRIVED_SQL = (
+    "SELECT arrival_seq, payee_id, CAST((SELECT sum(q.payment_amount) FROM payments q WHERE "
+    "q.payee_id = p.payee_id AND q.event_time BETWEEN p.event_time - 1200000 AND p.event_time "
+    "AND q.arrival_seq <= p.arrival_seq) AS DECIMAL(28,4)) AS value FROM payments p"
+)
+DEDUPE_PAYMENTS_SQL = (
+    "SELECT min(arrival_seq) AS arrival_seq, transaction_id, event_time, payee_id, beneficiary_id, "
+    "payment_amount, payment_type, ingestion_ts, total_fare FROM payments "
+    "GROUP BY transaction_id, event_time, payee_id, beneficiary_id, payment_amount, payment_type, ingestion_ts, total_fare"
+)
+DYNAMIC_KEY_SQL = (
+    "SELECT arrival_seq, '{payment_type=' || coalesce(payment_type, 'null') || ';payee_id=' "
+    "|| coalesce(CAST(payee_id AS VARCHAR), 'null') || '}' AS key FROM payments"
+)
+THRESHOLD_CHECK_SQL = (
+    "SELECT arrival_seq, t.op, CAST(t.lim AS DECIMAL(18,4)) AS \"limit\", coalesce(CASE t.op "
+    "WHEN '>' THEN payment_amount > t.lim WHEN '>=' THEN payment_amount >= t.lim "
+    "WHEN '<' THEN payment_amount < t.lim WHEN '<=' THEN payment_amount <= t.lim "
+    "WHEN '=' THEN payment_amount = t.lim WHEN '!=' THEN payment_amount <> t.lim END, false) AS fired "
+    "FROM payments, (VALUES ('>', 100.0), ('>=', 100.0), ('<', 0.0), ('<=', 12.5), ('=', 50.0), ('!=', 50.0)) t(op, lim)"
+)
+INGESTION_STAMP_SQL = "SELECT arrival_seq, transaction_id, CAST(1775001600000 AS BIGINT) AS ingestion_ts FROM payments"
+EVENT_TIME_COLUMNS_SQL = (
+    "SELECT arrival_seq, make_timestamp(event_time * 1000) AS ts, "
+    "make_timestamp((event_time - ((event_time % 1000) + 1000) % 1000) * 1000) AS ts_second, "
+    "strftime(make_timestamp((event_time - ((event_time % 1000) + 1000) % 1000) * 1000), '%Y-%m-%d %H:%M:%S') AS text, "
+    "event_time - ((event_time % 1000) + 1000) % 1000 AS back_ms FROM payments"
+)
+
+ORACLE_SQL = {
+    "trailing_sum": TRAILING_SUM_SQL,
+    "trailing_avg": TRAILING_AVG_SQL,
+    "trailing_min": TRAILING_MIN_SQL,
+    "trailing_max": TRAILING_MAX_SQL,
+    "trailing_count": TRAILING_COUNT_SQL,
+    "trailing_as_arrived": TRAILING_AS_ARRIVED_SQL,
+    "dedupe_payments": DEDUPE_PAYMENTS_SQL,
+    "dynamic_key": DYNAMIC_KEY_SQL,
+    "threshold_check": THRESHOLD_CHECK_SQL,
+    "ingestion_stamp": INGESTION_STAMP_SQL,
+    "event_time_columns": EVENT_TIME_COLUMNS_SQL,
+}

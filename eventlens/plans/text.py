@@ -106,3 +106,26 @@ def config_tagging_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema("line_id bigint, line string, config string").parquet(f"{root}/out").select(
         "line_id", "line", "config"
     )
+
+
+# --- reference SQL (DuckDB) ---------------------------------------------------
+
+_TOKENS = (
+    "(SELECT line_id, CASE WHEN line = '' THEN [''] WHEN regexp_replace(line, ' +$', '') = '' THEN []::VARCHAR[] "
+    "ELSE string_split(regexp_replace(line, ' +$', ''), ' ') END AS toks FROM text_lines WHERE line IS NOT NULL)"
+)
+TOKENIZE_SQL = (
+    "SELECT line_id, CAST(unnest(range(len(toks))) AS INTEGER) AS pos, unnest(toks) AS token FROM " + _TOKENS
+)
+WORD_COUNT_SQL = f"SELECT token AS word, count(*) AS count FROM ({TOKENIZE_SQL}) GROUP BY token"
+CONFIG_ASOF_SQL = (
+    "SELECT l.line_id, l.line, (SELECT arg_max(c.rule, (c.polled_at, c.poll_id)) FROM config_polls c "
+    "WHERE c.rule IS NOT NULL AND c.polled_at <= l.received_at) AS config FROM text_lines l"
+)
+
+ORACLE_SQL = {
+    "tokenize": TOKENIZE_SQL,
+    "word_count_job": WORD_COUNT_SQL,
+    "config_asof_enrich": CONFIG_ASOF_SQL,
+    "config_tagging_job": CONFIG_ASOF_SQL,
+}

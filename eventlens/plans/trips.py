@@ -226,3 +226,96 @@ def ride_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
     order = [F.col("start_time").asc(), F.col("ride_id").asc()]
     out = running_count(s, ["driver_id"], order, F.date_trunc("day", F.col("start_time")), name="rides")
     return out.select("driver_id", "rides", "ride_id", "start_time")
+
+
+# --- reference SQL (DuckDB) ---------------------------------------------------
+
+
+def _in_box_sql(lon: str, lat: str) -> str:
+    return f"(CAST({lon} AS DOUBLE) BETWEEN -74.05 AND -73.7 AND CAST({lat} AS DOUBLE) BETWEEN 40.5 AND 41.0)"
+
+
+def _cell_sql(lon: str, lat: str) -> str:
+    x = f"floor((CAST({lon} AS DOUBLE) + 74.05) / 0.0014)"
+    y = f"floor((41.0 - CAST({lat} AS DOUBLE)) / 0.00125)"
+    return f"CASE WHEN {x} BETWEEN 0 AND 249 AND {y} BETWEEN 0 AND 399 THEN CAST({x} + 250 * {y} AS INTEGER) END"
+
+
+_UTC = "timezone('UTC', {})"
+PROJECT_SQL = "SELECT driver_id AS driver, CAST(1 AS BIGINT) AS one FROM rides"
+GEOFENCE_FILTER_SQL = (
+    "SELECT * REPLACE (timezone('UTC', start_time) AS start_time, timezone('UTC', end_time) AS end_time) FROM rides WHERE "
+    + _in_box_sql("start_lon", "start_lat") + " AND " + _in_box_sql("end_lon", "end_lat")
+)
+GRID_CELLS_SQL = (
+    "SELECT cell, count(*) AS starts FROM (SELECT " + _cell_sql("start_lon", "start_lat")
+    + " AS cell FROM rides WHERE is_start) WHERE cell IS NOT NULL GROUP BY cell"
+)
+GRID_CELL_CENTERS_SQL = (
+    "SELECT cell, starts, -74.05 + (cell % 250 + 0.5) * 0.0014 AS center_lon, "
+    f"41.0 - (floor(cell / 250) + 0.5) * 0.00125 AS center_lat FROM ({GRID_CELLS_SQL})"
+)
+TRIP_DISTANCE_SQL = (
+    "SELECT ride_id, 110.25 * sqrt(pow(CAST(start_lat AS DOUBLE) - CAST(end_lat AS DOUBLE), 2) + "
+    "pow((CAST(start_lon AS DOUBLE) - CAST(end_lon AS DOUBLE)) * cos(radians(CAST(end_lat AS DOUBLE))), 2)) AS km "
+    "FROM rides WHERE NOT is_start"
+)
+TRIP_DIRECTION_SQL = (
+    "SELECT ride_id, CAST(((CAST(floor(degrees(atan2(-(CAST(end_lat AS DOUBLE) - CAST(start_lat AS DOUBLE)), "
+    "(CAST(end_lon AS DOUBLE) - CAST(start_lon AS DOUBLE)) * cos(radians(CAST(start_lat AS DOUBLE)))))) AS BIGINT) "
+    "% 360) + 360) % 360 AS INTEGER) AS angle FROM rides WHERE NOT is_start"
+)
+RIDE_FARE_JOIN_SQL = (
+    "SELECT r.ride_id, r.driver_id, timezone('UTC', r.start_time) AS start_time, f.payment_type, f.tip, f.total_fare "
+    "FROM rides r JOIN fares f ON r.ride_id = f.ride_id WHERE r.is_start"
+)
+OVERDUE_RIDES_SQL = (
+    "SELECT DISTINCT s.ride_id, s.driver_id, timezone('UTC', s.start_time) AS start_time FROM rides s WHERE s.is_start "
+    "AND NOT EXISTS (SELECT 1 FROM rides e WHERE NOT e.is_start AND e.ride_id = s.ride_id "
+    "AND e.end_time BETWEEN s.start_time AND s.start_time + INTERVAL 120 MINUTE)"
+)
+OVERDUE_RIDES_BY_CELL_SQL = (
+    "SELECT cell, count(*) AS overdue FROM (SELECT DISTINCT o.ride_id, " + _cell_sql("r.start_lon", "r.start_lat")
+    + " AS cell FROM (" + OVERDUE_RIDES_SQL + ") o JOIN rides r ON r.ride_id = o.ride_id AND r.is_start) "
+    "WHERE cell IS NOT NULL GROUP BY cell"
+)
+HOURLY_TIPS_SQL = (
+    "SELECT timezone('UTC', time_bucket(INTERVAL 1 HOUR, start_time) + INTERVAL 1 HOUR) AS window_end, driver_id, "
+    "CAST(sum(CAST(tip AS DECIMAL(18,2))) AS DECIMAL(28,2)) AS tips FROM fares GROUP BY ALL"
+)
+HOURLY_TIPS_JOB_SQL = (
+    "SELECT window_end, driver_id, tips FROM (SELECT *, row_number() OVER (PARTITION BY window_end ORDER BY tips DESC, "
+    f"driver_id) AS r FROM ({HOURLY_TIPS_SQL}) WHERE tips IS NOT NULL) WHERE r = 1"
+)
+RUNNING_ARGMAX_SQL = (
+    "SELECT window_end, driver_id, CAST(-(max((tips, -driver_id)) OVER w)[2] AS BIGINT) AS leader_id, "
+    "(max((tips, -driver_id)) OVER w)[1] AS leader_tips "
+    f"FROM ({HOURLY_TIPS_SQL}) WHERE tips IS NOT NULL "
+    "WINDOW w AS (PARTITION BY window_end ORDER BY driver_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
+)
+RIDE_TIMELINE_SQL = (
+    "SELECT row_number() OVER (ORDER BY CASE WHEN is_start THEN start_time ELSE end_time END, is_start DESC, ride_id) "
+    "AS position, ride_id, is_start, timezone('UTC', CASE WHEN is_start THEN start_time ELSE end_time END) AS event_time "
+    "FROM rides"
+)
+RIDE_COUNT_JOB_SQL = (
+    "SELECT driver_id, row_number() OVER (PARTITION BY driver_id ORDER BY start_time, ride_id) AS rides, ride_id, "
+    "timezone('UTC', start_time) AS start_time FROM rides WHERE is_start"
+)
+
+ORACLE_SQL = {
+    "project": PROJECT_SQL,
+    "geofence_filter": GEOFENCE_FILTER_SQL,
+    "grid_cells": GRID_CELLS_SQL,
+    "grid_cell_centers": GRID_CELL_CENTERS_SQL,
+    "trip_distance": TRIP_DISTANCE_SQL,
+    "trip_direction": TRIP_DIRECTION_SQL,
+    "ride_fare_join": RIDE_FARE_JOIN_SQL,
+    "overdue_rides": OVERDUE_RIDES_SQL,
+    "overdue_rides_by_cell": OVERDUE_RIDES_BY_CELL_SQL,
+    "hourly_tips": HOURLY_TIPS_SQL,
+    "hourly_tips_job": HOURLY_TIPS_JOB_SQL,
+    "running_argmax": RUNNING_ARGMAX_SQL,
+    "ride_timeline": RIDE_TIMELINE_SQL,
+    "ride_count_job": RIDE_COUNT_JOB_SQL,
+}
