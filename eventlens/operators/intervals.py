@@ -33,23 +33,31 @@ def interval_join(
 
     ``ts_ms``, ``from_ms`` and ``to_ms`` are epoch-millisecond long columns; a
     null bound is open. ``how`` is ``inner`` or ``left``.
+
+    Each interval is copied into the time buckets it overlaps, and each event
+    looks only at the intervals of its own bucket: an equi-join on the bucket
+    plus the range condition. Bucket numbers are clamped to the span of the
+    finite interval bounds, so open intervals and events far outside that
+    span land in the first or last bucket; nothing needs a pass over the
+    events. The copied interval table is broadcast when its row count is
+    within ``max_broadcast``, else both sides are shuffled on the bucket.
     """
-    n = intervals.count()
-    if n <= max_broadcast:
-        cond = _in_interval(F.col(ts_ms), F.col(from_ms), F.col(to_ms))
-        return events.join(F.broadcast(intervals), cond, how)
-
-    span = events.agg(F.min(ts_ms).alias("lo"), F.max(ts_ms).alias("hi")).first()
-    if span is None or span["lo"] is None:
-        return events.join(intervals, F.lit(False), how)
-    lo_b, hi_b = span["lo"] // bucket_ms, span["hi"] // bucket_ms
-    first = F.coalesce(F.floor(F.col(from_ms) / bucket_ms), F.lit(lo_b))
-    last = F.coalesce(F.floor((F.col(to_ms) - 1) / bucket_ms), F.lit(hi_b))
-    b_from = F.greatest(first, F.lit(lo_b)).cast("bigint")
-    b_to = F.least(last, F.lit(hi_b)).cast("bigint")
-    spread = intervals.where(b_from <= b_to).withColumn("_bucket", F.explode(F.sequence(b_from, b_to)))
-    keyed = events.withColumn("_bucket", F.floor(F.col(ts_ms) / bucket_ms).cast("bigint"))
-    cond = (keyed["_bucket"] == spread["_bucket"]) & _in_interval(
-        keyed[ts_ms], spread[from_ms], spread[to_ms]
-    )
+    bounds = intervals.select(
+        F.least(F.min(from_ms), F.min(to_ms)).alias("lo"), F.greatest(F.max(from_ms), F.max(to_ms)).alias("hi")
+    ).first()
+    if bounds is None or bounds["lo"] is None:
+        lo_b = hi_b = 0
+    else:
+        lo_b, hi_b = bounds["lo"] // bucket_ms - 1, bounds["hi"] // bucket_ms + 1
+
+    def clamp(c: Column) -> Column:
+        return F.least(F.greatest(c, F.lit(lo_b)), F.lit(hi_b)).cast("bigint")
+
+    first = clamp(F.coalesce(F.floor(F.col(from_ms) / bucket_ms), F.lit(lo_b)))
+    last = clamp(F.coalesce(F.floor((F.col(to_ms) - 1) / bucket_ms), F.lit(hi_b)))
+    spread = intervals.where(first <= last).withColumn("_bucket", F.explode(F.sequence(first, last)))
+    if spread.count() <= max_broadcast:
+        spread = F.broadcast(spread)
+    keyed = events.withColumn("_bucket", clamp(F.floor(F.col(ts_ms) / bucket_ms)))
+    cond = (keyed["_bucket"] == spread["_bucket"]) & _in_interval(keyed[ts_ms], spread[from_ms], spread[to_ms])
     return keyed.join(spread, cond, how).drop(keyed["_bucket"]).drop(spread["_bucket"])

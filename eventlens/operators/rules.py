@@ -17,8 +17,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.rulefields import (
+    COUNT_FIELDS,
     COUNT_WITH_RESET_FIELD,
+    MEASURE_TYPE,
     compare,
+    key_text,
     key_text_for,
     key_values_for,
     measure_for,
@@ -164,32 +167,67 @@ def _rule_side(versions: DataFrame, bounded: bool) -> DataFrame:
     )
 
 
-def _literal_rules(side: DataFrame) -> Column | None:
-    """The rule side as a literal array of structs, if it is small enough.
+def small_table(df: DataFrame, max_rows: int = MAX_LITERAL_RULES) -> DataFrame:
+    """Materialize a small control table (rule log, versions) once.
+
+    Later plans then start from local rows instead of re-reading and
+    re-parsing the feed for every action. Above ``max_rows`` the table is
+    left as it is.
+    """
+    rows = df.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        return df
+    return df.sparkSession.createDataFrame(rows, df.schema)
+
+
+def _rule_params(r, fields) -> Column:
+    cols = []
+    for f in fields:
+        v = r[f.name]
+        if f.name == "grouping_key_names":
+            lit = F.array(*[F.lit(x) for x in v]) if v else F.array()
+        else:
+            lit = F.lit(v)
+        cols.append(lit.cast(f.dataType).alias(f.name))
+    return F.struct(*cols)
+
+
+def _by_key_list(rows, make) -> Column:
+    """``CASE grouping_key_names WHEN [...] THEN make(names)`` over the distinct key lists."""
+    lists = sorted({tuple(r["grouping_key_names"] or []) for r in rows})
+    expr = None
+    for names in lists:
+        target = F.array(*[F.lit(n) for n in names]) if names else F.array().cast("array<string>")
+        cond = F.col("grouping_key_names") == target
+        expr = F.when(cond, make(list(names))) if expr is None else expr.when(cond, make(list(names)))
+    return expr
+
+
+def _by_measure(rows) -> Column:
+    """The measure column named by each row's rule, over the distinct measures."""
+    fields = sorted({r["aggregate_field_name"] for r in rows if r["aggregate_field_name"]})
+    expr = None
+    for field in fields:
+        value = F.lit(1).cast(MEASURE_TYPE) if field in COUNT_FIELDS else F.col(field).cast(MEASURE_TYPE)
+        cond = F.col("aggregate_field_name") == F.lit(field)
+        expr = F.when(cond, value) if expr is None else expr.when(cond, value)
+    return expr if expr is not None else F.lit(None).cast(MEASURE_TYPE)
+
+
+def _key_values(names: list[str]) -> Column:
+    return F.array(*[F.col(n).cast("string") for n in names]) if names else F.array().cast("array<string>")
+
+
+def _literal_rules(side: DataFrame):
+    """The rule side as literal rows, if it is small enough (else None).
 
     Rules are control data: a few rows that every task can carry in its plan,
     which turns the fan-out into a filter-and-explode with no join at all.
     """
     rows = side.limit(MAX_LITERAL_RULES + 1).collect()
-    if len(rows) > MAX_LITERAL_RULES:
+    if len(rows) > MAX_LITERAL_RULES or not rows:
         return None
-    fields = side.schema.fields
-    structs = []
-    for r in rows:
-        cols = []
-        for f in fields:
-            v = r[f.name]
-            if f.name == "grouping_key_names":
-                lit = F.array(*[F.lit(x) for x in v]) if v else F.array()
-            else:
-                lit = F.lit(v)
-            cols.append(lit.cast(f.dataType).alias(f.name))
-        structs.append(F.struct(*cols))
-    if not structs:
-        return F.array().cast(
-            "array<struct<" + ",".join(f"`{f.name}`:{f.dataType.simpleString()}" for f in fields) + ">>"
-        )
-    return F.array(*structs)
+    return rows
 
 
 def fan_out(payments: DataFrame, versions: DataFrame, bounded: bool = True, ts: str = "event_time") -> DataFrame:
@@ -204,16 +242,28 @@ def fan_out(payments: DataFrame, versions: DataFrame, bounded: bool = True, ts:
     event time and explodes; a large one goes through ``interval_join``.
     """
     side = _rule_side(versions, bounded)
-    arr = _literal_rules(side)
-    if arr is not None:
-        t = F.col(ts)
-        applying = F.filter(
-            arr,
-            lambda r: (r["_from_ms"].isNull() | (t >= r["_from_ms"])) & (r["_to_ms"].isNull() | (t < r["_to_ms"])),
+    rows = _literal_rules(side)
+    if rows is not None:
+        if bounded:
+            joined = interval_join(payments, ts, side, "_from_ms", "_to_ms").select(
+                *payments.columns, *[f.name for f in side.schema.fields]
+            )
+        else:
+            arr = F.array(*[_rule_params(r, side.schema.fields) for r in rows])
+            joined = payments.select("*", F.explode(arr).alias("_r")).select(*payments.columns, "_r.*")
+        return joined.select(
+            *payments.columns,
+            "rule_seq",
+            "rule_id",
+            "rule_state",
+            *RULE_PARAMS,
+            "chain_no",
+            _by_key_list(rows, _key_values).alias("_key_vals"),
+            _by_key_list(rows, key_text).alias("key"),
+            _by_measure(rows).alias("_v"),
+            (F.col("window_minutes").cast("bigint") * 60_000).alias("_w_ms"),
         )
-        joined = payments.select("*", F.explode(applying).alias("_r")).select(*payments.columns, "_r.*")
-    else:
-        joined = interval_join(payments, ts, side, "_from_ms", "_to_ms")
+    joined = interval_join(payments, ts, side, "_from_ms", "_to_ms")
     return joined.select(
         *payments.columns,
         "rule_seq",
@@ -267,7 +317,8 @@ def evaluate(
     ``order`` is ``event_time`` (frames by event time, ties by arrival) or
     ``arrival`` (a row sees only rows that arrived before it).
     """
-    rows = fanned.withColumn("_judge", judge)
+    rows = fanned.withColumn("_judge", judge).withColumn("_kh", F.xxhash64("_key_vals"))
+    partition = [c if c != "_key_vals" else "_kh" for c in partition] + ["_key_vals"]
     resets = rows.where(F.col("aggregate_field_name") == COUNT_WITH_RESET_FIELD)
     normal = rows.where(F.col("aggregate_field_name") != COUNT_WITH_RESET_FIELD)
 
@@ -299,7 +350,7 @@ ALERT_CARRY = ["rule_id", "rule_seq", "arrival_seq", "transaction_id", "key", "e
 
 def current_rule_evaluations(payments: DataFrame, rule_log: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """Every (payment, current ACTIVE rule) evaluation, fired or not."""
-    versions = current_rules(rule_versions(rule_log))
+    versions = small_table(current_rules(rule_versions(small_table(rule_log))))
     fanned = fan_out(payments, versions, bounded=False)
     carry = list(dict.fromkeys(ALERT_CARRY + (extra or [])))
     return evaluate(fanned, ["rule_id", "rule_seq", "_key_vals"], F.lit(True), carry)
@@ -318,7 +369,8 @@ def lifecycle_evaluations(
     deletes and changes of keys, measure or window restart it), and each
     ``CLEAR_STATE_ALL`` starts a new epoch of history for every rule.
     """
-    versions = rule_versions(rule_log)
+    rule_log = small_table(rule_log)
+    versions = small_table(rule_versions(rule_log))
     clears = clear_times(rule_log)
     fanned = fan_out(payments, versions, bounded=True).withColumn(
         "_epoch", clear_epoch(F.col("event_time"), clears)
@@ -336,10 +388,11 @@ def lifecycle_evaluations(
 
 def rules_in_force(payments: DataFrame, rule_log: DataFrame) -> DataFrame:
     """Per payment, how many ACTIVE and PAUSE versions were in force."""
-    side = _rule_side(rule_versions(rule_log), True)
-    arr = _literal_rules(side)
+    side = _rule_side(small_table(rule_versions(small_table(rule_log))), True)
+    rows = _literal_rules(side)
     t = F.col("event_time")
-    if arr is not None:
+    if rows is not None:
+        arr = F.array(*[_rule_params(r, side.schema.fields) for r in rows])
         applying = F.filter(
             arr,
             lambda r: (r["_from_ms"].isNull() | (t >= r["_from_ms"])) & (r["_to_ms"].isNull() | (t < r["_to_ms"])),

@@ -29,6 +29,7 @@ from collections import deque
 from collections.abc import Iterator, Sequence
 from decimal import Decimal
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -340,44 +341,56 @@ class _Tree:
         return s, c, mn, mx
 
 
-def _arrival_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Sweep one (key, block) group in arrival order with a segment tree."""
-    import bisect
+def _sweep(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Sweep whole (key, block) groups, sorted by ``(_g, _seq)``, in one pass.
 
-    pdf = pdf.sort_values("_seq", kind="stable")
-    ts = pdf["_t"].tolist()
-    roles = pdf["_role"].tolist()
-    ws = pdf["_w_ms"].tolist()
+    Per group the distinct event times are ranked once with numpy; rows are
+    then added to a segment tree over those ranks in arrival order, and each
+    home row queries the ranks of ``[t - W, t]``.
+    """
+    n = len(pdf)
+    g = pdf["_g"].to_numpy()
+    t = pdf["_t"].to_numpy(dtype=np.int64)
+    w = pdf["_w_ms"].to_numpy(dtype=np.int64)
+    home = (pdf["_role"].to_numpy() == _HOME)
     scale = Decimal(10) ** 8
-    vals = [None if (v is None or (isinstance(v, float) and v != v)) else int(Decimal(v) * scale) for v in pdf["_v"].tolist()]
-    times = sorted(set(ts))
-    tree = _Tree(len(times))
-    out_s, out_c, out_mn, out_mx, keep = [], [], [], [], []
-    for i in range(len(ts)):
-        rank = bisect.bisect_left(times, ts[i])
-        tree.add(rank, vals[i])
-        if roles[i] != _HOME:
-            continue
-        lo = bisect.bisect_left(times, ts[i] - ws[i])
-        s, c, mn, mx = tree.query(lo, rank)
-        keep.append(i)
-        out_s.append(Decimal(s) / scale if c else None)
-        out_c.append(c)
-        out_mn.append(None if mn is None else Decimal(mn) / scale)
-        out_mx.append(None if mx is None else Decimal(mx) / scale)
-    res = pdf.iloc[keep].drop(columns=["_g", "_t", "_role", "_w_ms", "_v", "_b"]).copy()
-    res["f_sum"] = out_s
-    res["f_cnt"] = out_c
-    res["f_min"] = out_mn
-    res["f_max"] = out_mx
+    vals = [None if v is None or (isinstance(v, float) and v != v) else int(Decimal(v) * scale) for v in pdf["_v"].tolist()]
+    cut = np.flatnonzero(np.r_[True, g[1:] != g[:-1], True])
+    out_s: list = [None] * n
+    out_c = np.zeros(n, dtype=np.int64)
+    out_mn: list = [None] * n
+    out_mx: list = [None] * n
+    for k in range(len(cut) - 1):
+        a, b = cut[k], cut[k + 1]
+        tt = t[a:b]
+        times = np.unique(tt)
+        rank = np.searchsorted(times, tt).tolist()
+        low = np.searchsorted(times, tt - w[a:b], side="left").tolist()
+        tree = _Tree(len(times))
+        for j in range(b - a):
+            i = a + j
+            tree.add(rank[j], vals[i])
+            if home[i]:
+                s_, c_, mn, mx = tree.query(low[j], rank[j])
+                out_c[i] = c_
+                if c_:
+                    out_s[i] = Decimal(s_) / scale
+                    out_mn[i] = Decimal(mn) / scale
+                    out_mx[i] = Decimal(mx) / scale
+    keep = np.flatnonzero(home)
+    res = pdf.iloc[keep].drop(columns=["_g", "_t", "_role", "_w_ms", "_v", "_b"]).reset_index(drop=True)
+    res["f_sum"] = [out_s[i] for i in keep]
+    res["f_cnt"] = out_c[keep]
+    res["f_min"] = [out_mn[i] for i in keep]
+    res["f_max"] = [out_mx[i] for i in keep]
     return res
 
 
 def _arrival_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Cut group-sorted batches into whole groups and sweep each.
+    """Cut group-sorted batches into whole groups and sweep them.
 
     A group may straddle batches; its rows are held back until the next group
-    starts, so only one group is buffered at a time.
+    starts, so at most one group is buffered across batches.
     """
     pending = None
     for pdf in batches:
@@ -385,14 +398,14 @@ def _arrival_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             pdf = pd.concat([pending, pdf], ignore_index=True)
         if pdf.empty:
             continue
-        g = pdf["_g"]
-        last = g.iloc[-1]
-        done = pdf[g != last]
-        pending = pdf[g == last]
+        g = pdf["_g"].to_numpy()
+        last = g[-1]
+        split = int(np.searchsorted(g == last, True)) if (g == last).all() else int(np.flatnonzero(g != last)[-1]) + 1
+        done, pending = pdf.iloc[:split], pdf.iloc[split:]
         if len(done):
-            yield pd.concat([_arrival_group(x) for _, x in done.groupby("_g", sort=False)], ignore_index=True)
+            yield _sweep(done.reset_index(drop=True))
     if pending is not None and len(pending):
-        yield _arrival_group(pending)
+        yield _sweep(pending.reset_index(drop=True))
 
 
 def arrival_stats(
