@@ -348,12 +348,14 @@ def evaluate(
 ALERT_CARRY = ["rule_id", "rule_seq", "arrival_seq", "transaction_id", "key", "event_time"]
 
 
-def current_rule_evaluations(payments: DataFrame, rule_log: DataFrame, extra: list[str] | None = None) -> DataFrame:
+def current_rule_evaluations(
+    payments: DataFrame, rule_log: DataFrame, extra: list[str] | None = None, order: str = "event_time"
+) -> DataFrame:
     """Every (payment, current ACTIVE rule) evaluation, fired or not."""
     versions = small_table(current_rules(rule_versions(small_table(rule_log))))
     fanned = fan_out(payments, versions, bounded=False)
     carry = list(dict.fromkeys(ALERT_CARRY + (extra or [])))
-    return evaluate(fanned, ["rule_id", "rule_seq", "_key_vals"], F.lit(True), carry)
+    return evaluate(fanned, ["rule_id", "rule_seq", "_key_vals"], F.lit(True), carry, order=order)
 
 
 def lifecycle_evaluations(

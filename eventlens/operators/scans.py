@@ -54,6 +54,6 @@ def max_before(
     staged = staged.withColumn("_local", F.max(value).over(local))
     tops = staged.groupBy(*keys, "_bucket").agg(F.max(value).alias("_top"))
     before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = tops.select(*keys, "_bucket", F.max("_top").over(before).alias("_prior"))
+    offsets = tops.select(*keys, "_bucket", F.max("_top").over(before).alias("_earlier"))
     joined = staged.join(offsets, [*keys, "_bucket"], "inner")
-    return joined.withColumn(name, F.greatest("_prior", "_local")).drop("_bucket", "_local", "_prior")
+    return joined.withColumn(name, F.greatest("_earlier", "_local")).drop("_bucket", "_local", "_earlier")

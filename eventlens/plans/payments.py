@@ -187,7 +187,11 @@ def rule_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every evaluation of the current rules, fired or not, with a readable line."""
-    ev = R.current_rule_evaluations(payments(spark, data_dir), rule_log(spark, data_dir))
+    return trace_lines(R.current_rule_evaluations(payments(spark, data_dir), rule_log(spark, data_dir)))
+
+
+def trace_lines(ev: DataFrame) -> DataFrame:
+    """Evaluations shaped as trace rows with a readable line."""
     line = F.format_string(
         "rule %s key %s value %s %s",
         F.col("rule_id"),

@@ -1,0 +1,51 @@
+"""Keyed history for ``foreachBatch`` streaming jobs.
+
+Each micro-batch is written to the job's history folder under its batch id
+(overwriting, so a replayed batch is written once), together with the
+largest event time it held. A job then evaluates the new rows against the
+history it needs, read with a pushed-down time filter, and writes its output
+for that batch id. The watermark a batch sees is the largest event time of
+the earlier batches minus the allowed delay, as in Structured Streaming.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+class BatchHistory:
+    """History of a streaming job under ``root``."""
+
+    def __init__(self, spark: SparkSession, root: str, ddl: str, ts: str):
+        self.spark, self.root, self.ddl, self.ts = spark, root, ddl, ts
+
+    def append(self, batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{self.root}/history/batch={batch_id}")
+        marks = batch.agg(F.max(self.ts).alias("max_ts")).withColumn("batch", F.lit(batch_id))
+        marks.write.mode("overwrite").parquet(f"{self.root}/marks/batch={batch_id}")
+
+    def rows(self, upto: int, since_ts: int | None = None) -> DataFrame:
+        """History rows of batches ``<= upto``, optionally with ``ts >= since_ts``."""
+        h = self.spark.read.schema(f"{self.ddl}, batch int").parquet(f"{self.root}/history")
+        h = h.where(F.col("batch") <= upto)
+        if since_ts is not None:
+            h = h.where(F.col(self.ts) >= F.lit(since_ts))
+        return h
+
+    def watermark_before(self, batch_id: int, delay: int) -> int | None:
+        """Largest event time of batches before ``batch_id``, minus ``delay``."""
+        try:
+            marks = self.spark.read.schema("max_ts bigint, batch int").parquet(f"{self.root}/marks")
+        except Exception:
+            return None
+        top = marks.where(F.col("batch") < batch_id).agg(F.max("max_ts")).first()[0]
+        return None if top is None else int(top) - delay
+
+
+def outputs(spark: SparkSession, path: str, ddl: str, columns: list[str]) -> DataFrame:
+    """All batches written under ``path`` (one folder per batch id)."""
+    try:
+        return spark.read.schema(f"{ddl}, batch int").parquet(path).select(*columns)
+    except Exception:
+        return spark.createDataFrame([], ddl).select(*columns)
