@@ -19,7 +19,7 @@ def tokens(line: Column, separator_class: str = SPACE) -> Column:
     of separators gives none, and a null line gives none.
     """
     sep = separator_class if separator_class != SPACE else " "
-    trailing = f"(?:{sep})+$"
+    trailing = rf"(?:{sep})+\z"
     stripped = F.regexp_replace(line, trailing, "")
     parts = F.split(stripped, sep, -1)
     return (

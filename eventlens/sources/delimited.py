@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-PLAIN_DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
-TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-SURROUNDING_SPACE = r"^\s+|\s+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+PLAIN_DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
+TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+SURROUNDING_SPACE = r"^\s+|\s+\z"
 
 
 def strip(text: Column) -> Column:
@@ -21,7 +21,7 @@ def split_fields(line: Column, sep: str, drop_trailing_empty: bool = False) -> C
     """Fields of ``line`` split at every ``sep`` (a literal character)."""
     quoted = "\\" + sep if sep in ".|*+?()[]{}^$\\" else sep
     if drop_trailing_empty:
-        line = F.regexp_replace(line, f"(?:{quoted})+$", "")
+        line = F.regexp_replace(line, rf"(?:{quoted})+\z", "")
     return F.split(line, quoted, -1)
 
 

@@ -44,8 +44,8 @@ RULE_JSON_SCHEMA = (
     "windowMinutes string, controlType string, _corrupt_record string"
 )
 
-INT_TEXT = r"^[+-]?[0-9]+$"
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+INT_TEXT = r"^[+-]?[0-9]+\z"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 RULE_LOG_COLUMNS = (
     "seq",
@@ -90,7 +90,7 @@ def parse_rule_feed(
         line, RULE_JSON_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt_record", "mode": "PERMISSIVE"}
     )
 
-    fields = F.split(F.regexp_replace(F.translate(line, "()", ""), ",+$", ""), ",", -1)
+    fields = F.split(F.regexp_replace(F.translate(line, "()", ""), r",+\z", ""), ",", -1)
     n_fields = F.when(line == "", F.lit(0)).otherwise(F.size(fields))
 
     def fld(i: int) -> Column:
