@@ -20,39 +20,50 @@ def signals(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(use_utc(spark), data_dir, "signals")
 
 
-def sequence_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Row pattern "any row, then one or more rows named a", greedy, non-overlapping.
+def runs_after_any(rows: DataFrame, key: str, order: list[str], run_name: str = RUN_NAME, id_col: str = "signal_id") -> DataFrame:
+    """Row pattern "any row, then one or more rows named ``run_name``", greedy
+    and non-overlapping, per ``key`` in ``order``.
 
-    Each maximal run of ``a`` rows forms one match with the row just before
-    it as the start; a run at the very start of a source gives its own first
-    row to the start and needs at least two rows.
+    Each maximal run forms one match with the row just before it as the
+    start; a run at the very start of a key gives its own first row to the
+    start and needs at least two rows.
     """
-    s = signals(spark, data_dir).select("signal_id", "source_id", "name", "event_time")
-    w = Window.partitionBy("source_id").orderBy("event_time", "signal_id")
-    s = s.select(
+    w = Window.partitionBy(key).orderBy(*order)
+    s = rows.select(
         "*",
         F.row_number().over(w).alias("_i"),
-        F.lag(F.struct("signal_id", "name")).over(w).alias("_prev"),
+        F.lag(F.struct(F.col(id_col).alias("id"), F.col("name"))).over(w).alias("_prev"),
         F.lag("name").over(w).alias("_prev_name"),
     )
-    is_a = F.col("name") == RUN_NAME
-    starts_run = is_a & (F.col("_prev_name").isNull() | (F.col("_prev_name") != RUN_NAME))
-    s = s.withColumn("_is_a", is_a).withColumn("_run", F.sum(F.when(starts_run, 1).otherwise(0)).over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    runs = s.where("_is_a").groupBy("source_id", "_run").agg(
-        F.min_by(F.struct("_i", "signal_id", "name", "_prev"), F.col("_i")).alias("_first"),
-        F.max_by(F.col("signal_id"), F.col("_i")).alias("last_signal_id"),
+    is_run = F.col("name") == run_name
+    starts_run = is_run & (F.col("_prev_name").isNull() | (F.col("_prev_name") != run_name))
+    s = s.withColumn("_is_run", is_run).withColumn(
+        "_run", F.sum(F.when(starts_run, 1).otherwise(0)).over(w.rowsBetween(Window.unboundedPreceding, 0))
+    )
+    runs = s.where("_is_run").groupBy(key, "_run").agg(
+        F.min_by(F.struct("_i", F.col(id_col).alias("id"), "name", "_prev"), F.col("_i")).alias("_first"),
+        F.max_by(F.col(id_col), F.col("_i")).alias("_last_id"),
         F.count("*").alias("_len"),
     )
     at_start = F.col("_first._i") == 1
     return runs.where(~at_start | (F.col("_len") >= 2)).select(
-        "source_id",
-        F.when(at_start, F.col("_first.signal_id")).otherwise(F.col("_first._prev.signal_id")).alias("start_signal_id"),
+        key,
+        F.when(at_start, F.col("_first.id")).otherwise(F.col("_first._prev.id")).alias("start_id"),
         F.when(at_start, F.col("_first.name")).otherwise(F.col("_first._prev.name")).alias("start_name"),
-        "last_signal_id",
+        F.col("_last_id").alias("last_id"),
         F.when(at_start, F.col("_len") - 1).otherwise(F.col("_len")).cast("bigint").alias("n_a"),
     )
 
 
+def sequence_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of ``a`` signals after any signal, per source."""
+    s = signals(spark, data_dir).select("signal_id", "source_id", "name", "event_time")
+    out = runs_after_any(s, "source_id", ["event_time", "signal_id"])
+    return out.select(
+        "source_id", F.col("start_id").alias("start_signal_id"), "start_name", F.col("last_id").alias("last_signal_id"), "n_a"
+    )
+
+
 def pattern_switch_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """One pattern per source until a change marker swaps it, alternating.
 

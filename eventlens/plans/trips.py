@@ -107,32 +107,24 @@ def ride_fare_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return s.join(f, "ride_id", "inner").select("ride_id", "driver_id", "start_time", "payment_type", "tip", "total_fare")
 
 
-def pair_once(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pair START rides and fares per ride id, each match consuming both rows.
+def pair_once_from(starts_: DataFrame, fares_: DataFrame, arrival: str = "_arrival") -> DataFrame:
+    """Pair START rows and fares per ride id, each match consuming both rows.
 
-    Rows of both sides are merged per ride id in event-time order (the ride
-    first on ties, then table order), standing in for arrival order. In a
-    run of alternating sides the rows pair up from the start of the run; two
-    rows of the same side in a row start a new run, since the newer row
+    Both inputs carry ``arrival`` (an orderable arrival position). Rows of
+    both sides are merged per ride id in that order (the ride first on ties).
+    In a run of alternating sides the rows pair up from the start of the run;
+    two rows of the same side in a row start a new run, since the newer row
     replaces the waiting one.
     """
-    s = starts(rides(spark, data_dir)).select(
-        "ride_id", "driver_id", "start_time", F.col("start_time").alias("_arrival"),
-        F.monotonically_increasing_id().alias("_pos_in_table"),
-    ).withColumn("_side", F.lit(0))
-    f = fares(spark, data_dir).select(
-        "ride_id",
-        "payment_type",
-        "tip",
-        "total_fare",
-        F.col("start_time").alias("_arrival"),
-        F.monotonically_increasing_id().alias("_pos_in_table"),
-    ).withColumn("_side", F.lit(1))
+    s = starts_.select("ride_id", "driver_id", "start_time", F.col(arrival).alias("_arrival")).withColumn("_side", F.lit(0))
+    f = fares_.select("ride_id", "payment_type", "tip", "total_fare", F.col(arrival).alias("_arrival")).withColumn(
+        "_side", F.lit(1)
+    )
     both = s.unionByName(f, allowMissingColumns=True)
-    w = Window.partitionBy("ride_id").orderBy("_arrival", "_side", "_pos_in_table")
+    w = Window.partitionBy("ride_id").orderBy("_arrival", "_side")
     both = both.withColumn("_cut", F.coalesce((F.lag("_side").over(w) == F.col("_side")).cast("int"), F.lit(1)))
     both = both.withColumn("_run", F.sum("_cut").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    wr = Window.partitionBy("ride_id", "_run").orderBy("_arrival", "_side", "_pos_in_table")
+    wr = Window.partitionBy("ride_id", "_run").orderBy("_arrival", "_side")
     both = both.withColumn("_pos", F.row_number().over(wr))
 
     def prev(c: str):
@@ -141,7 +133,6 @@ def pair_once(spark: SparkSession, data_dir: str) -> DataFrame:
     paired = both.select(
         "ride_id",
         "_pos",
-        "_side",
         F.when(F.col("_side") == 0, F.col("driver_id")).otherwise(prev("driver_id")).alias("driver_id"),
         F.when(F.col("_side") == 0, F.col("start_time")).otherwise(prev("start_time")).alias("start_time"),
         F.when(F.col("_side") == 1, F.col("payment_type")).otherwise(prev("payment_type")).alias("payment_type"),
@@ -153,6 +144,19 @@ def pair_once(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def pair_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pair rides and fares once per match.
+
+    The tables carry no shared arrival order, so arrival is taken as event
+    time (the ride's start time for both sides, whose fare arrives after it),
+    then table order.
+    """
+    arrival = F.struct(F.col("start_time"), F.monotonically_increasing_id())
+    s = starts(rides(spark, data_dir)).withColumn("_arrival", arrival)
+    f = fares(spark, data_dir).withColumn("_arrival", arrival)
+    return pair_once_from(s, f)
+
+
 def overdue_rides_from(r: DataFrame) -> DataFrame:
     """Rides whose START has no END within two hours (an interval anti-join)."""
     s = starts(r).select("ride_id", "driver_id", "start_time").dropDuplicates(["ride_id"])
