@@ -323,6 +323,8 @@ def evaluate(
     normal = rows.where(F.col("aggregate_field_name") != COUNT_WITH_RESET_FIELD)
 
     need = list(dict.fromkeys([*carry, "aggregator_function_type", "limit_operator_type", "limit", "_judge"]))
+    # Only the columns the verdict needs travel through the window sorts.
+    normal = normal.select(*dict.fromkeys([*partition, ts, seq, "_w_ms", "_v", *need]))
     if order == "arrival":
         stats = arrival_stats(normal, partition, ts, seq, "_w_ms", "_v", carry=need)
     else:
