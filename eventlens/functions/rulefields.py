@@ -91,10 +91,13 @@ def key_text_for(names_col: Column, fields: Sequence[str] = PAYMENT_KEY_FIELDS)
     return F.concat(F.lit("{"), F.array_join(pairs, ";"), F.lit("}"))
 
 
-def measure_for(field_col: Column, fields: Sequence[str] = PAYMENT_MEASURE_FIELDS) -> Column:
-    """The decimal measure a rule names; counting pseudo-fields give 1 per event."""
+def measure_for(field_col: Column, fields: Sequence[str] = PAYMENT_KEY_FIELDS) -> Column:
+    """The decimal measure a rule names; counting pseudo-fields give 1 per event.
+
+    A column that is not a number (such as the payment type) gives no measure.
+    """
     branches = [(field_col.isin(*COUNT_FIELDS), F.lit(1).cast(MEASURE_TYPE))]
-    branches += [(field_col == F.lit(n), F.col(n).cast(MEASURE_TYPE)) for n in fields]
+    branches += [(field_col == F.lit(n), F.col(n).try_cast(MEASURE_TYPE)) for n in fields]
     return reduce(lambda acc, b: acc.when(*b), branches[1:], F.when(*branches[0]))
 
 

@@ -208,7 +208,7 @@ def _by_measure(rows) -> Column:
     fields = sorted({r["aggregate_field_name"] for r in rows if r["aggregate_field_name"]})
     expr = None
     for field in fields:
-        value = F.lit(1).cast(MEASURE_TYPE) if field in COUNT_FIELDS else F.col(field).cast(MEASURE_TYPE)
+        value = F.lit(1).cast(MEASURE_TYPE) if field in COUNT_FIELDS else F.col(field).try_cast(MEASURE_TYPE)
         cond = F.col("aggregate_field_name") == F.lit(field)
         expr = F.when(cond, value) if expr is None else expr.when(cond, value)
     return expr if expr is not None else F.lit(None).cast(MEASURE_TYPE)

@@ -264,7 +264,10 @@ def json_export(spark: SparkSession, data_dir: str) -> DataFrame:
     log = rule_log(spark, data_dir)
     ev = R.current_rule_evaluations(p, log, extra=list(PAYMENT_FIELDS)).where("fired")
     versions = R.rule_versions(log).select([F.col(c).alias(f"v_{c}") for c in ("seq", "rule_id", "rule_state", *R.RULE_PARAMS)])
-    joined = ev.join(F.broadcast(versions), ev["rule_seq"] == versions["v_seq"])
+    versions = R.small_table(versions)
+    if versions.count() <= R.MAX_LITERAL_RULES:
+        versions = F.broadcast(versions)
+    joined = ev.join(versions, ev["rule_seq"] == versions["v_seq"])
     msg = F.struct(
         F.col("rule_id").alias("ruleId"),
         R.rule_json_struct("v_").alias("violatedRule"),

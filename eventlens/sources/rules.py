@@ -13,11 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.functions.rulefields import (
-    COUNT_FIELDS,
-    PAYMENT_KEY_FIELDS,
-    PAYMENT_MEASURE_FIELDS,
-)
+from eventlens.functions.rulefields import COUNT_FIELDS, PAYMENT_KEY_FIELDS
 
 RULE_STATES = ("ACTIVE", "PAUSE", "DELETE", "CONTROL")
 AGGREGATES = ("SUM", "AVG", "MIN", "MAX")
@@ -74,7 +70,7 @@ def _bad_number(text: Column, pattern: str) -> Column:
 def parse_rule_feed(
     feed: DataFrame,
     key_fields: Sequence[str] | None = PAYMENT_KEY_FIELDS,
-    measure_fields: Sequence[str] | None = PAYMENT_MEASURE_FIELDS,
+    measure_fields: Sequence[str] | None = PAYMENT_KEY_FIELDS,
     line_col: str = "line",
 ) -> tuple[DataFrame, DataFrame]:
     """Split a rule feed into ``(rule_log, rejects)``.
@@ -129,12 +125,12 @@ def parse_rule_feed(
     if key_fields is not None:
         allowed = F.array(*[F.lit(k) for k in key_fields])
         key_ok = F.forall(F.col("_keys"), lambda k: F.array_contains(allowed, k))
-    field_ok = F.col("_field").isNull()
-    if measure_fields is not None:
-        field_ok = field_ok | F.col("_field").isin(*measure_fields, *COUNT_FIELDS)
-    else:
-        field_ok = F.lit(True)
+    field = F.col("_field")
+    field_ok = F.lit(True) if measure_fields is None else field.isin(*measure_fields, *COUNT_FIELDS)
     known_ops = list(OPERATOR_SYMBOLS.values())
+    agg, op, op_text = F.col("_agg"), F.col("_op"), F.col("_op_text")
+    op_given = op_text.isNotNull() & (op_text != "")
+    not_control = state != "CONTROL"
 
     reason = (
         F.when(F.col("_is_json") & F.col("_js._corrupt_record").isNotNull(), "bad json")
@@ -155,14 +151,11 @@ def parse_rule_feed(
             (state == "CONTROL") & (F.col("_control").isNull() | ~F.col("_control").isin(*CONTROL_TYPES)),
             "unknown control type",
         )
-        .when((state != "CONTROL") & rule_id.isNull(), "missing rule id")
-        .when(is_rule & (F.col("_agg").isNull() | ~F.col("_agg").isin(*AGGREGATES)), "unknown aggregate")
-        .when(
-            is_rule & (F.col("_op").isNull() | ~F.col("_op").isin(*known_ops)),
-            "unknown operator",
-        )
-        .when(is_rule & (F.col("_field").isNull() | ~field_ok), "unknown measure")
-        .when(is_rule & ~key_ok, "unknown key")
+        .when(not_control & rule_id.isNull(), "missing rule id")
+        .when((agg.isNotNull() & ~agg.isin(*AGGREGATES)) | (is_rule & agg.isNull()), "unknown aggregate")
+        .when((op_given & (op.isNull() | ~op.isin(*known_ops))) | (is_rule & op.isNull()), "unknown operator")
+        .when((field.isNotNull() & ~field_ok) | (is_rule & field.isNull()), "unknown measure")
+        .when(not_control & ~key_ok, "unknown key")
         .when(is_rule & (limit.isNull() | minutes.isNull()), "missing limit or window")
     )
 
