@@ -46,6 +46,30 @@ def block_of(t: str, width: str) -> Column:
     return F.expr(f"({_q(t)} - pmod({_q(t)}, {width})) div {width}")
 
 
+MAX_SUB_BLOCKS = 32
+# Windows wider than this are cut into sub-blocks, so that one block of a hot
+# key never spans more than about this much event time.
+DEFAULT_MAX_BLOCK_MS = 6 * 3_600_000
+# Session setting (minutes) that overrides the block cap, to size blocks to
+# the density of the hottest keys on a cluster.
+MAX_BLOCK_SETTING = "eventlens.trailing.maxBlockMinutes"
+
+
+def _sub_blocks(window_ms: Column, max_block_ms: int) -> Column:
+    """How many sub-blocks a window is cut into: a power of two up to 32.
+
+    Window lengths are whole minutes, i.e. multiples of 60,000 ms = 32 x 1,875 ms,
+    so every such count divides the window exactly.
+    """
+    ratio = window_ms.cast("double") / F.lit(float(max_block_ms))
+    k = F.pow(F.lit(2.0), F.ceil(F.log2(ratio)))
+    return (
+        F.when(window_ms <= F.lit(max_block_ms), F.lit(1))
+        .otherwise(F.least(F.lit(MAX_SUB_BLOCKS), k.cast("bigint")))
+        .cast("bigint")
+    )
+
+
 def trailing_stats(
     rows: DataFrame,
     keys: Sequence[str],
@@ -53,6 +77,7 @@ def trailing_stats(
     seq: str,
     window_ms: str,
     value: str,
+    max_block_ms: int | None = DEFAULT_MAX_BLOCK_MS,
 ) -> DataFrame:
     """Add frame statistics ``f_sum, f_cnt, f_min, f_max`` of ``value``.
 
@@ -60,19 +85,27 @@ def trailing_stats(
     are long event time (ms) and unique arrival order, ``window_ms`` a long
     column holding ``W`` (constant within a key), ``value`` a decimal column
     whose nulls are skipped. ``f_cnt`` counts the non-null values.
+
+    A window wider than ``max_block_ms`` (or the ``eventlens.trailing.
+    maxBlockMinutes`` session setting) is cut into ``k`` sub-blocks of
+    width ``W / k``: the frame is then the prefix of the row's block, the
+    suffix of the block ``k`` back (from ``t - W``), and the ``k - 1`` whole
+    blocks in between, whose totals come from a small per-block table.
     """
-    width = f"greatest({_q(window_ms)}, cast(1 as bigint))"
-    base = rows.withColumn("_b", block_of(t, width))
-    home = base.withColumn("_role", F.lit(_HOME)).withColumn(
-        "_o1", F.col(t) - F.col(window_ms)
-    )
+    setting = rows.sparkSession.conf.get(MAX_BLOCK_SETTING, None)
+    if setting:
+        max_block_ms = int(float(setting) * 60_000)
+    if max_block_ms is None:
+        k = F.lit(1).cast("bigint")
+    else:
+        k = _sub_blocks(F.col(window_ms), max_block_ms)
+    staged = rows.withColumn("_k", k)
+    width = f"greatest({_q(window_ms)} div `_k`, cast(1 as bigint))"
+    base = staged.withColumn("_b", block_of(t, width))
+    home = base.withColumn("_role", F.lit(_HOME)).withColumn("_o1", F.col(t) - F.col(window_ms))
     context = base.select(
-        *keys,
-        t,
-        seq,
-        window_ms,
-        value,
-        (F.col("_b") + 1).alias("_b"),
+        *dict.fromkeys([*keys, t, seq, window_ms, value, "_k"]),
+        (F.col("_b") + F.col("_k")).alias("_b"),
         F.lit(_CONTEXT).alias("_role"),
         F.col(t).alias("_o1"),
     )
@@ -105,14 +138,41 @@ def trailing_stats(
         F.min(hv).over(upto).alias("_p_min"),
         F.max(hv).over(upto).alias("_p_max"),
     )
-    out = staged.where(F.col("_role") == _HOME).select(
+    homes = staged.where(F.col("_role") == _HOME)
+
+    if max_block_ms is not None:
+        wide = base.where(F.col("_k") > 1)
+        totals = wide.groupBy(*keys, "_b", "_k").agg(
+            F.sum(value).alias("_t_sum"), F.count(value).alias("_t_cnt"),
+            F.min(value).alias("_t_min"), F.max(value).alias("_t_max"),
+        )
+        spread = totals.select(
+            *keys, "_t_sum", "_t_cnt", "_t_min", "_t_max",
+            F.explode(F.sequence(F.col("_b") + 1, F.col("_b") + F.col("_k") - 1)).alias("_b"),
+        )
+        middle = spread.groupBy(*keys, "_b").agg(
+            F.sum("_t_sum").alias("_m_sum"), F.sum("_t_cnt").alias("_m_cnt"),
+            F.min("_t_min").alias("_m_min"), F.max("_t_max").alias("_m_max"),
+        )
+        m = middle.select([F.col(c).alias(f"_mk_{i}") for i, c in enumerate([*keys, "_b"])] + ["_m_sum", "_m_cnt", "_m_min", "_m_max"])
+        cond = None
+        for i, c in enumerate([*keys, "_b"]):
+            eq = homes[c].eqNullSafe(m[f"_mk_{i}"])
+            cond = eq if cond is None else cond & eq
+        homes = homes.join(m, cond, "left").drop(*[f"_mk_{i}" for i in range(len(keys) + 1)])
+    else:
+        homes = homes.select("*", *[F.lit(None).alias(c) for c in ("_m_sum", "_m_cnt", "_m_min", "_m_max")])
+
+    sums = [F.col("_s_sum"), F.col("_p_sum"), F.col("_m_sum")]
+    total = F.when(sums[0].isNull() & sums[1].isNull() & sums[2].isNull(), F.lit(None)).otherwise(
+        F.coalesce(sums[0], F.lit(0)) + F.coalesce(sums[1], F.lit(0)) + F.coalesce(sums[2], F.lit(0))
+    )
+    out = homes.select(
         *rows.columns,
-        F.when(
-            F.col("_s_sum").isNull() & F.col("_p_sum").isNull(), F.lit(None)
-        ).otherwise(F.coalesce(F.col("_s_sum"), F.lit(0)) + F.coalesce(F.col("_p_sum"), F.lit(0))).alias("f_sum"),
-        (F.col("_s_cnt") + F.col("_p_cnt")).alias("f_cnt"),
-        F.least(F.col("_s_min"), F.col("_p_min")).alias("f_min"),
-        F.greatest(F.col("_s_max"), F.col("_p_max")).alias("f_max"),
+        total.alias("f_sum"),
+        (F.col("_s_cnt") + F.col("_p_cnt") + F.coalesce(F.col("_m_cnt"), F.lit(0))).alias("f_cnt"),
+        F.least(F.col("_s_min"), F.col("_p_min"), F.col("_m_min")).alias("f_min"),
+        F.greatest(F.col("_s_max"), F.col("_p_max"), F.col("_m_max")).alias("f_max"),
     )
     return out
 
