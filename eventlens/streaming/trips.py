@@ -202,3 +202,27 @@ def best_driver_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     done = spark.read.parquet(f"{root}/best")
     last = done.agg(F.max("batch")).first()[0]
     return done.where(F.col("batch") == last).select("window_end", "driver_id", "tips")
+
+
+def ride_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running count of started rides per driver on the ride stream.
+
+    The count is kept as streaming state and emitted in update mode after each
+    micro-batch; the per-batch updates are kept with their batch id and the
+    latest update per driver is its current count.
+    """
+    from pyspark.sql import Window
+
+    from eventlens.streaming.history import outputs
+
+    spark = use_utc(spark)
+    starts = _table_stream(spark, data_dir, "rides", RIDE_DDL).where(F.col("is_start"))
+    counts = starts.groupBy("driver_id").agg(F.count("*").alias("rides"))
+
+    def publish(batch: DataFrame, batch_id: int, root: str) -> None:
+        batch.write.mode("overwrite").parquet(f"{root}/updates/batch={batch_id}")
+
+    root = stream_foreach_batch(spark, counts, "ride_count_stream", publish, output_mode="update")
+    updates = outputs(spark, f"{root}/updates", "driver_id bigint, rides bigint", ["driver_id", "rides", "batch"])
+    latest = Window.partitionBy("driver_id").orderBy(F.col("batch").desc())
+    return updates.withColumn("_r", F.row_number().over(latest)).where("_r = 1").select("driver_id", "rides")

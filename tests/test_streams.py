@@ -114,3 +114,8 @@ def test_route_counts_equal_queries(spark, sf0001):
     assert counts["trace"] == P.rule_trace(spark, sf0001).count()
     assert counts["latency"] == P.latency_average(spark, sf0001).count()
     assert counts["rules"] == P.rules_export(spark, sf0001).count()
+
+
+def test_ride_count_stream_final_counts(spark, sf0001):
+    final = dict(T.ride_count_job(spark, sf0001).groupBy("driver_id").agg(F.max("rides")).collect())
+    assert dict(ST.ride_count_stream(spark, sf0001).collect()) == final
