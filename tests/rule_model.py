@@ -192,3 +192,30 @@ def reset_alerts(payments: pd.DataFrame, vs: pd.DataFrame, clears: list[int], bo
                 fired.add((int(rid[0]), int(row["arrival_seq"]), val.quantize(Decimal("1e-8"))))
                 h.clear()
     return fired
+
+
+def reset_alerts_by_arrival(payments: pd.DataFrame, vs: pd.DataFrame) -> set[tuple]:
+    """Current counting rules that erase history, judged in arrival order.
+
+    A payment counts the payments of its key that arrived since the last
+    firing with event time in ``[t - W, t]``.
+    """
+    import bisect
+
+    p = payments.sort_values("arrival_seq").reset_index(drop=True)
+    fired = set()
+    for v in vs[vs["aggregate_field_name"] == "COUNT_WITH_RESET_FLINK"].to_dict("records"):
+        names = list(v["grouping_key_names"])
+        w = int(v["window_minutes"]) * 60_000
+        hist: dict = {}
+        for row in p.to_dict("records"):
+            t = row["event_time"]
+            k = tuple(None if (x is None or (isinstance(x, float) and np.isnan(x))) else x for x in (row[n] for n in names))
+            h = hist.setdefault(k, [])
+            bisect.insort(h, t)
+            n = bisect.bisect_right(h, t) - bisect.bisect_left(h, t - w)
+            val = Decimal(n) if v["aggregator_function_type"] == "SUM" else Decimal(1)
+            if OPS[v["limit_operator_type"]](val, Decimal(v["limit"])):
+                fired.add((int(v["rule_id"]), int(row["arrival_seq"]), val.quantize(Decimal("1e-8"))))
+                h.clear()
+    return fired

@@ -119,3 +119,12 @@ def test_route_counts_equal_queries(spark, sf0001):
 def test_ride_count_stream_final_counts(spark, sf0001):
     final = dict(T.ride_count_job(spark, sf0001).groupBy("driver_id").agg(F.max("rides")).collect())
     assert dict(ST.ride_count_stream(spark, sf0001).collect()) == final
+
+
+def test_stream_reset_rules_equal_arrival_model(spark, sf001):
+    log = P.rule_log(spark, sf001).toPandas()
+    vs = rule_model.versions(log)
+    current = vs[vs["valid_to"].isna() & (vs["rule_state"] == "ACTIVE") & (vs["aggregate_field_name"] == "COUNT_WITH_RESET_FLINK")]
+    want = rule_model.reset_alerts_by_arrival(P.payments(spark, sf001).toPandas(), current)
+    got = SR.stream_rule_alerts(spark, sf001).where(F.col("rule_id").isin(*[int(x) for x in current.rule_id]))
+    assert {(r.rule_id, r.arrival_seq, Decimal(r.value).quantize(Decimal("1e-8"))) for r in got.collect()} == want
