@@ -101,11 +101,13 @@ def trailing_stats(
         k = _sub_blocks(F.col(window_ms), max_block_ms)
     staged = rows.withColumn("_k", k)
     width = f"greatest({_q(window_ms)} div `_k`, cast(1 as bigint))"
-    base = staged.withColumn("_b", block_of(t, width))
-    home = base.withColumn("_role", F.lit(_HOME)).withColumn("_o1", F.col(t) - F.col(window_ms))
+    base = staged.withColumn("_b0", block_of(t, width))
+    home = base.withColumn("_role", F.lit(_HOME)).withColumn("_b", F.col("_b0")).withColumn(
+        "_o1", F.col(t) - F.col(window_ms)
+    )
     context = base.select(
-        *dict.fromkeys([*keys, t, seq, window_ms, value, "_k"]),
-        (F.col("_b") + F.col("_k")).alias("_b"),
+        *dict.fromkeys([*keys, t, seq, window_ms, value, "_k", "_b0"]),
+        (F.col("_b0") + F.col("_k")).alias("_b"),
         F.lit(_CONTEXT).alias("_role"),
         F.col(t).alias("_o1"),
     )
@@ -142,7 +144,7 @@ def trailing_stats(
 
     if max_block_ms is not None:
         wide = base.where(F.col("_k") > 1)
-        totals = wide.groupBy(*keys, "_b", "_k").agg(
+        totals = wide.groupBy(*keys, F.col("_b0").alias("_b"), "_k").agg(
             F.sum(value).alias("_t_sum"), F.count(value).alias("_t_cnt"),
             F.min(value).alias("_t_min"), F.max(value).alias("_t_max"),
         )
@@ -155,11 +157,16 @@ def trailing_stats(
             F.min("_t_min").alias("_m_min"), F.max("_t_max").alias("_m_max"),
         )
         m = middle.select([F.col(c).alias(f"_mk_{i}") for i, c in enumerate([*keys, "_b"])] + ["_m_sum", "_m_cnt", "_m_min", "_m_max"])
+        cut = homes.where(F.col("_k") > 1)
         cond = None
         for i, c in enumerate([*keys, "_b"]):
-            eq = homes[c].eqNullSafe(m[f"_mk_{i}"])
+            eq = cut[c].eqNullSafe(m[f"_mk_{i}"])
             cond = eq if cond is None else cond & eq
-        homes = homes.join(m, cond, "left").drop(*[f"_mk_{i}" for i in range(len(keys) + 1)])
+        cut = cut.join(m, cond, "left").drop(*[f"_mk_{i}" for i in range(len(keys) + 1)])
+        whole = homes.where(F.col("_k") == 1).select(
+            "*", *[F.lit(None).alias(c) for c in ("_m_sum", "_m_cnt", "_m_min", "_m_max")]
+        )
+        homes = whole.unionByName(cut, allowMissingColumns=True)
     else:
         homes = homes.select("*", *[F.lit(None).alias(c) for c in ("_m_sum", "_m_cnt", "_m_min", "_m_max")])
 

@@ -76,7 +76,8 @@ def trailing_sum(spark: SparkSession, data_dir: str) -> DataFrame:
 def trailing_avg(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trailing 20-minute mean amount per payee, rounded half-up to 8 places."""
     s = _payee_stats(spark, data_dir, F.col("payment_amount"))
-    mean = F.when(F.col("f_cnt") > 0, F.col("f_sum") / F.col("f_cnt"))
+    # Narrow operands keep enough fractional digits for the half-up rounding.
+    mean = F.when(F.col("f_cnt") > 0, F.col("f_sum").cast("decimal(28,4)") / F.col("f_cnt").cast("decimal(10,0)"))
     return s.select("arrival_seq", "payee_id", mean.cast("decimal(22,8)").alias("value"))
 
 
