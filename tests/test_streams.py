@@ -24,7 +24,7 @@ def _rows(df, cols=None):
 
 
 def test_hot_items_job_emits_closed_windows(spark, sf0001):
-    last = C.behaviors(spark, sf0001).where("behavior = 'pv'").agg(F.max("ts")).first()[0]
+    last = C.behaviors(spark, sf0001).agg(F.max("ts")).first()[0]
     limit = pd.Timestamp((last - 3 * 3600) * 1_000_000_000).to_pydatetime()
     want = C.hot_items(spark, sf0001).where(F.col("window_end") <= F.lit(limit))
     assert _rows(C.hot_items_job(spark, sf0001)) == _rows(want)
