@@ -34,7 +34,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_HOME, _CONTEXT = 1, 0
+_HOME, _CONTEXT, _MIDDLE = 1, 0, 2
 
 
 def _q(name: str) -> str:
@@ -112,6 +112,24 @@ def trailing_stats(
         F.col(t).alias("_o1"),
     )
     both = home.unionByName(context, allowMissingColumns=True)
+    if max_block_ms is not None:
+        # The k - 1 whole blocks between a row's block and the block k back:
+        # their totals, one row per (key, block), travel with the same
+        # exchange and reach the block's rows through a partition aggregate.
+        wide = base.where(F.col("_k") > 1)
+        totals = wide.groupBy(*keys, F.col("_b0").alias("_tb"), "_k").agg(
+            F.sum(value).alias("_t_sum"), F.count(value).alias("_t_cnt"),
+            F.min(value).alias("_t_min"), F.max(value).alias("_t_max"),
+        )
+        spread = totals.select(
+            *keys, "_t_sum", "_t_cnt", "_t_min", "_t_max",
+            F.explode(F.sequence(F.col("_tb") + 1, F.col("_tb") + F.col("_k") - 1)).alias("_b"),
+        )
+        middle = spread.groupBy(*keys, "_b").agg(
+            F.sum("_t_sum").alias("_m_sum"), F.sum("_t_cnt").alias("_m_cnt"),
+            F.min("_t_min").alias("_m_min"), F.max("_t_max").alias("_m_max"),
+        ).withColumn("_role", F.lit(_MIDDLE))
+        both = both.unionByName(middle, allowMissingColumns=True)
 
     part = [*keys, "_b"]
     before = (
@@ -140,35 +158,17 @@ def trailing_stats(
         F.min(hv).over(upto).alias("_p_min"),
         F.max(hv).over(upto).alias("_p_max"),
     )
-    homes = staged.where(F.col("_role") == _HOME)
-
     if max_block_ms is not None:
-        wide = base.where(F.col("_k") > 1)
-        totals = wide.groupBy(*keys, F.col("_b0").alias("_b"), "_k").agg(
-            F.sum(value).alias("_t_sum"), F.count(value).alias("_t_cnt"),
-            F.min(value).alias("_t_min"), F.max(value).alias("_t_max"),
-        )
-        spread = totals.select(
-            *keys, "_t_sum", "_t_cnt", "_t_min", "_t_max",
-            F.explode(F.sequence(F.col("_b") + 1, F.col("_b") + F.col("_k") - 1)).alias("_b"),
+        whole = Window.partitionBy(*part)
+        staged = staged.select(
+            *[c for c in staged.columns if c not in ("_m_sum", "_m_cnt", "_m_min", "_m_max")],
+            *[F.max(c).over(whole).alias(c) for c in ("_m_sum", "_m_cnt")],
+            F.min("_m_min").over(whole).alias("_m_min"),
+            F.max("_m_max").over(whole).alias("_m_max"),
         )
-        middle = spread.groupBy(*keys, "_b").agg(
-            F.sum("_t_sum").alias("_m_sum"), F.sum("_t_cnt").alias("_m_cnt"),
-            F.min("_t_min").alias("_m_min"), F.max("_t_max").alias("_m_max"),
-        )
-        m = middle.select([F.col(c).alias(f"_mk_{i}") for i, c in enumerate([*keys, "_b"])] + ["_m_sum", "_m_cnt", "_m_min", "_m_max"])
-        cut = homes.where(F.col("_k") > 1)
-        cond = None
-        for i, c in enumerate([*keys, "_b"]):
-            eq = cut[c].eqNullSafe(m[f"_mk_{i}"])
-            cond = eq if cond is None else cond & eq
-        cut = cut.join(m, cond, "left").drop(*[f"_mk_{i}" for i in range(len(keys) + 1)])
-        whole = homes.where(F.col("_k") == 1).select(
-            "*", *[F.lit(None).alias(c) for c in ("_m_sum", "_m_cnt", "_m_min", "_m_max")]
-        )
-        homes = whole.unionByName(cut, allowMissingColumns=True)
     else:
-        homes = homes.select("*", *[F.lit(None).alias(c) for c in ("_m_sum", "_m_cnt", "_m_min", "_m_max")])
+        staged = staged.select("*", *[F.lit(None).alias(c) for c in ("_m_sum", "_m_cnt", "_m_min", "_m_max")])
+    homes = staged.where(F.col("_role") == _HOME)
 
     sums = [F.col("_s_sum"), F.col("_p_sum"), F.col("_m_sum")]
     total = F.when(sums[0].isNull() & sums[1].isNull() & sums[2].isNull(), F.lit(None)).otherwise(
