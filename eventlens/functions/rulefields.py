@@ -26,18 +26,6 @@ PAYMENT_KEY_FIELDS = (
     "total_fare",
 )
 
-# Payment columns a rule may aggregate, besides the two counting pseudo-fields.
-PAYMENT_MEASURE_FIELDS = (
-    "arrival_seq",
-    "transaction_id",
-    "event_time",
-    "payee_id",
-    "beneficiary_id",
-    "payment_amount",
-    "ingestion_ts",
-    "total_fare",
-)
-
 # Pseudo-fields: one per event; the second also resets history on firing.
 COUNT_FIELD = "COUNT_FLINK"
 COUNT_WITH_RESET_FIELD = "COUNT_WITH_RESET_FLINK"

@@ -245,7 +245,6 @@ def _cell_sql(lon: str, lat: str) -> str:
     return f"CASE WHEN {x} BETWEEN 0 AND 249 AND {y} BETWEEN 0 AND 399 THEN CAST({x} + 250 * {y} AS INTEGER) END"
 
 
-_UTC = "timezone('UTC', {})"
 PROJECT_SQL = "SELECT driver_id AS driver, CAST(1 AS BIGINT) AS one FROM rides"
 GEOFENCE_FILTER_SQL = (
     "SELECT * REPLACE (timezone('UTC', start_time) AS start_time, timezone('UTC', end_time) AS end_time) FROM rides WHERE "

@@ -16,17 +16,6 @@ from eventlens.sources.delimited import (
 )
 
 PAYMENT_TYPES = ("CSH", "CRD")
-PAYMENT_COLUMNS = (
-    "arrival_seq",
-    "transaction_id",
-    "event_time",
-    "payee_id",
-    "beneficiary_id",
-    "payment_amount",
-    "payment_type",
-    "ingestion_ts",
-    "total_fare",
-)
 MESSAGE_SCHEMA = (
     "transactionId bigint, eventTime bigint, payeeId bigint, beneficiaryId bigint, "
     "paymentAmount decimal(38,10), paymentType string, ingestionTimestamp bigint, "
