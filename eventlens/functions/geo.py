@@ -7,7 +7,7 @@ the north-west corner as ``x + 250 * y``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # City box and grid: western and eastern longitude, southern and northern
@@ -63,36 +63,47 @@ def heading_degrees(from_lon: Column, from_lat: Column, to_lon: Column, to_lat:
     return F.pmod(F.floor(F.degrees(F.atan2(-dlat, dx))), F.lit(360)).cast("int")
 
 
-def route_cells(x0: Column, y0: Column, x1: Column, y1: Column) -> Column:
+def route_cell_steps(points: DataFrame, key: str) -> DataFrame:
     """Cells crossed by the segment joining two cell centres, west to east.
 
-    Returns ``array<int>`` of cell ids, both end cells included. Within each
-    column the segment's entry and exit heights are exact rationals (kept as
-    integers over ``2 * dx``), so passing exactly through a corner enters
-    neither corner-touching cell. When both cells share a column the walk
-    starts at the first cell.
+    ``points`` holds ``key`` and the start and end cells as ``x0, y0, x1,
+    y1``. Returns ``(key, step, cell)`` with steps from 1 at the western end
+    (at the start when both share a column), both end cells included.
+
+    Each route is exploded into the columns it spans and each column into
+    the rows the segment crosses there. Entry and exit heights in a column are
+    exact rationals kept as integers over ``2 * dx``, so passing exactly
+    through a corner enters neither corner-touching cell. Steps are numbered
+    along the path per route.
     """
-    swap = x0 > x1
-    ax, ay = F.when(swap, x1).otherwise(x0), F.when(swap, y1).otherwise(y0)
-    bx, by = F.when(swap, x0).otherwise(x1), F.when(swap, y0).otherwise(y1)
-    dx = bx - ax
-    dy = by - ay
-    vertical = F.when(
-        ay <= by, F.sequence(ay, by)
-    ).otherwise(F.sequence(ay, by, F.lit(-1).cast("long")))
-    same_col = F.transform(vertical, lambda y: (ax + F.lit(COLUMNS) * y).cast("int"))
-
-    def column_cells(c: Column) -> Column:
-        x2_in = F.greatest(2 * c, 2 * ax + 1)
-        x2_out = F.least(2 * c + 2, 2 * bx + 1)
-        y2_in = (2 * ay + 1) * dx + (x2_in - 2 * ax - 1) * dy
-        y2_out = (2 * ay + 1) * dx + (x2_out - 2 * ax - 1) * dy
-        lo, hi = F.least(y2_in, y2_out), F.greatest(y2_in, y2_out)
-        den = 2 * dx
-        r_lo = F.floor(lo / den).cast("long")
-        r_hi = F.when(lo == hi, r_lo).otherwise(F.ceil(hi / den).cast("long") - 1)
-        rows = F.when(dy >= 0, F.sequence(r_lo, r_hi)).otherwise(F.sequence(r_hi, r_lo, F.lit(-1).cast("long")))
-        return F.transform(rows, lambda y: (c + F.lit(COLUMNS) * y).cast("int"))
-
-    walked = F.flatten(F.transform(F.sequence(ax, bx), column_cells))
-    return F.when(dx == 0, same_col).otherwise(walked)
+    swap = F.col("x0") > F.col("x1")
+    p = points.select(
+        key,
+        F.when(swap, F.col("x1")).otherwise(F.col("x0")).alias("_ax"),
+        F.when(swap, F.col("y1")).otherwise(F.col("y0")).alias("_ay"),
+        F.when(swap, F.col("x0")).otherwise(F.col("x1")).alias("_bx"),
+        F.when(swap, F.col("y0")).otherwise(F.col("y1")).alias("_by"),
+    )
+    p = p.withColumn("_dx", F.col("_bx") - F.col("_ax")).withColumn("_dy", F.col("_by") - F.col("_ay"))
+    cols = p.select("*", F.explode(F.sequence("_ax", "_bx")).alias("_c"))
+    ax, ay, dx, dy, c = (F.col(n) for n in ("_ax", "_ay", "_dx", "_dy", "_c"))
+    x2_in = F.greatest(2 * c, 2 * ax + 1)
+    x2_out = F.least(2 * c + 2, 2 * F.col("_bx") + 1)
+    y2_in = (2 * ay + 1) * dx + (x2_in - 2 * ax - 1) * dy
+    y2_out = (2 * ay + 1) * dx + (x2_out - 2 * ax - 1) * dy
+    lo, hi = F.least(y2_in, y2_out), F.greatest(y2_in, y2_out)
+    den = 2 * dx
+    vertical = dx == 0
+    r_lo = F.when(vertical, F.least("_ay", "_by")).otherwise(F.floor(lo / den)).cast("long")
+    r_hi = F.when(vertical, F.greatest("_ay", "_by")).otherwise(
+        F.when(lo == hi, F.floor(lo / den)).otherwise(F.ceil(hi / den) - 1)
+    ).cast("long")
+    cells = cols.select(key, "_c", "_dy", F.explode(F.sequence(r_lo, r_hi)).alias("_y"))
+    along = Window.partitionBy(key).orderBy(
+        F.col("_c"), F.when(F.col("_dy") >= 0, F.col("_y")).otherwise(-F.col("_y"))
+    )
+    return cells.select(
+        key,
+        F.row_number().over(along).cast("int").alias("step"),
+        (F.col("_c") + F.lit(COLUMNS) * F.col("_y")).cast("int").alias("cell"),
+    )

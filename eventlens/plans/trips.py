@@ -64,9 +64,7 @@ def route_cells(spark: SparkSession, data_dir: str) -> DataFrame:
         geo.cell_of(F.col("start_lon"), F.col("start_lat")).alias("c0"),
         geo.cell_of(F.col("end_lon"), F.col("end_lat")).alias("c1"),
     ).where(F.col("c0").isNotNull() & F.col("c1").isNotNull())
-    path = geo.route_cells(F.col("x0"), F.col("y0"), F.col("x1"), F.col("y1"))
-    out = pts.select("ride_id", F.posexplode(path).alias("pos", "cell"))
-    return out.select("ride_id", (F.col("pos") + 1).cast("int").alias("step"), F.col("cell").cast("int").alias("cell"))
+    return geo.route_cell_steps(pts, "ride_id")
 
 
 def trip_distance(spark: SparkSession, data_dir: str) -> DataFrame:

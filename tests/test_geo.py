@@ -42,18 +42,22 @@ def test_cell_and_centre(spark):
     assert abs(c.lon + 74.0493) < 1e-9 and abs(c.lat - 40.999375) < 1e-9
 
 
+def _walks(spark, cases):
+    df = spark.createDataFrame([(i, *c) for i, c in enumerate(cases)], "id long, x0 long, y0 long, x1 long, y1 long")
+    paths = {}
+    for r in geo.route_cell_steps(df, "id").orderBy("id", "step").collect():
+        paths.setdefault(r.id, []).append(r.cell)
+    return [paths[i] for i in range(len(cases))]
+
+
 def test_corner_passes_enter_neither_cell(spark):
-    df = spark.createDataFrame([(0, 1, 1, 0)], "x0 long, y0 long, x1 long, y1 long")
-    got = df.select(geo.route_cells(F.col("x0"), F.col("y0"), F.col("x1"), F.col("y1")).alias("p")).first().p
-    assert got == [250, 1]
+    assert _walks(spark, [(0, 1, 1, 0)]) == [[250, 1]]
 
 
 def test_routes_equal_exact_geometry(spark):
     cases = [(0, 0, 3, 1), (5, 2, 1, 7), (2, 2, 2, 6), (2, 6, 2, 2), (0, 0, 4, 4), (4, 0, 0, 4), (1, 1, 1, 1), (0, 5, 7, 0)]
-    df = spark.createDataFrame(cases, "x0 long, y0 long, x1 long, y1 long")
-    rows = df.select("*", geo.route_cells(F.col("x0"), F.col("y0"), F.col("x1"), F.col("y1")).alias("p")).collect()
-    for r in rows:
-        assert r.p == _crossed(r.x0, r.y0, r.x1, r.y1), (r.x0, r.y0, r.x1, r.y1)
+    for case, path in zip(cases, _walks(spark, cases)):
+        assert path == _crossed(*case), case
 
 
 def test_route_cells_job_on_table(spark, sf001):
