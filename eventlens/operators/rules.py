@@ -396,16 +396,24 @@ def rules_in_force(payments: DataFrame, rule_log: DataFrame) -> DataFrame:
     rows = _literal_rules(side)
     t = F.col("event_time")
     if rows is not None:
-        arr = F.array(*[_rule_params(r, side.schema.fields) for r in rows])
-        applying = F.filter(
-            arr,
-            lambda r: (r["_from_ms"].isNull() | (t >= r["_from_ms"])) & (r["_to_ms"].isNull() | (t < r["_to_ms"])),
-        )
-        return payments.select(
-            "arrival_seq",
-            F.size(F.filter(applying, lambda r: r["rule_state"] == "ACTIVE")).cast("bigint").alias("n_active"),
-            F.size(F.filter(applying, lambda r: r["rule_state"] == "PAUSE")).cast("bigint").alias("n_paused"),
-        )
+        # A sum of per-version interval tests: plain expressions, compiled
+        # with the rest of the stage.
+        def in_force(r) -> Column:
+            ok = F.lit(True)
+            if r["_from_ms"] is not None:
+                ok = ok & (t >= F.lit(r["_from_ms"]))
+            if r["_to_ms"] is not None:
+                ok = ok & (t < F.lit(r["_to_ms"]))
+            return F.when(ok, 1).otherwise(0)
+
+        def count(state: str) -> Column:
+            terms = [in_force(r) for r in rows if r["rule_state"] == state]
+            total = F.lit(0)
+            for term in terms:
+                total = total + term
+            return total.cast("bigint")
+
+        return payments.select("arrival_seq", count("ACTIVE").alias("n_active"), count("PAUSE").alias("n_paused"))
     fanned = interval_join(
         payments.select("arrival_seq", "event_time"), "event_time", side, "_from_ms", "_to_ms", how="left"
     )
