@@ -20,7 +20,9 @@ Both are running aggregates over ``rowsBetween(unboundedPreceding, 0)``,
 which Spark evaluates incrementally, so the work is linear; one hash exchange
 on ``(key, block)`` feeds both sorts, and hot keys are spread over their
 blocks. ``W = 0`` uses blocks one millisecond wide, which leaves only the
-equal-time prefix.
+equal-time prefix. Wide windows are cut into ``k`` sub-blocks of width
+``W / k``; the ``k - 1`` whole blocks inside a frame then come from one
+totals row per block that travels with the same exchange.
 """
 
 from __future__ import annotations
