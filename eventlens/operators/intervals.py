@@ -28,6 +28,7 @@ def interval_join(
     how: str = "inner",
     max_broadcast: int = DEFAULT_MAX_BROADCAST,
     bucket_ms: int = DAY_MS,
+    salts: int = 64,
 ) -> DataFrame:
     """Rows of ``events`` paired with every interval ``[from, to)`` holding ``ts``.
 
@@ -40,7 +41,8 @@ def interval_join(
     finite interval bounds, so open intervals and events far outside that
     span land in the first or last bucket; nothing needs a pass over the
     events. The copied interval table is broadcast when its row count is
-    within ``max_broadcast``, else both sides are shuffled on the bucket.
+    within ``max_broadcast``; else both sides are shuffled on the bucket and a
+    salt, so that no bucket of events is one task.
     """
     bounds = intervals.select(
         F.least(F.min(from_ms), F.min(to_ms)).alias("lo"), F.greatest(F.max(from_ms), F.max(to_ms)).alias("hi")
@@ -56,8 +58,19 @@ def interval_join(
     first = clamp(F.coalesce(F.floor(F.col(from_ms) / bucket_ms), F.lit(lo_b)))
     last = clamp(F.coalesce(F.floor((F.col(to_ms) - 1) / bucket_ms), F.lit(hi_b)))
     spread = intervals.where(first <= last).withColumn("_bucket", F.explode(F.sequence(first, last)))
-    if spread.count() <= max_broadcast:
-        spread = F.broadcast(spread)
     keyed = events.withColumn("_bucket", clamp(F.floor(F.col(ts_ms) / bucket_ms)))
-    cond = (keyed["_bucket"] == spread["_bucket"]) & _in_interval(keyed[ts_ms], spread[from_ms], spread[to_ms])
-    return keyed.join(spread, cond, how).drop(keyed["_bucket"]).drop(spread["_bucket"])
+    if spread.count() <= max_broadcast:
+        cond = (keyed["_bucket"] == spread["_bucket"]) & _in_interval(keyed[ts_ms], spread[from_ms], spread[to_ms])
+        return keyed.join(F.broadcast(spread), cond, how).drop(keyed["_bucket"]).drop(spread["_bucket"])
+    # Too many copies to broadcast: shuffle both sides, with each bucket's
+    # events split over `salts` tasks by a hash of the row and the interval
+    # copies repeated for every salt, so one busy bucket is not one task.
+    keyed = keyed.withColumn("_salt", F.pmod(F.xxhash64(*[F.col(c) for c in events.columns]), F.lit(salts)))
+    spread = spread.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(salts - 1).cast("bigint"))))
+    cond = (
+        (keyed["_bucket"] == spread["_bucket"])
+        & (keyed["_salt"] == spread["_salt"])
+        & _in_interval(keyed[ts_ms], spread[from_ms], spread[to_ms])
+    )
+    joined = keyed.join(spread, cond, how)
+    return joined.drop(keyed["_bucket"]).drop(spread["_bucket"]).drop(keyed["_salt"]).drop(spread["_salt"])
