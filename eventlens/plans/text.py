@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.text import WHITE_SPACE_CLASS, tokens
 from eventlens.operators.intervals import interval_join
+from eventlens.operators.scans import neighbours
 from eventlens.session import use_utc
 from eventlens.sources.tables import read_table
 from eventlens.streaming.runner import stream_foreach_batch, table_stream
@@ -63,16 +64,18 @@ def config_versions(polls: DataFrame) -> DataFrame:
     """Validity intervals of polled configurations (failed polls skipped).
 
     A poll is in force from its time until the next usable poll; of polls at
-    the same time the larger id wins. The poll log is control data with one
-    row per poll, so it is ordered in a single window.
+    the same time the larger id wins. The next poll is found per hour of
+    polls, with the first poll of the next non-empty hour taken from a small
+    per-hour table, so the poll log is never ordered in one task.
     """
-    ok = polls.where(F.col("rule").isNotNull())
-    w = Window.orderBy("polled_at", "poll_id")
-    return ok.select(
+    ok = polls.where(F.col("rule").isNotNull()).withColumn("_log", F.lit(0))
+    hour = F.floor(F.unix_seconds("polled_at") / 3600)
+    nxt = neighbours(ok, "_log", ["polled_at", "poll_id"], hour, ["polled_at"], following=1)
+    return nxt.select(
         "poll_id",
         F.col("rule").alias("config"),
         F.unix_micros("polled_at").alias("_from"),
-        F.unix_micros(F.lead("polled_at").over(w)).alias("_to"),
+        F.unix_micros(F.col("_next1.polled_at")).alias("_to"),
     )
 
 
