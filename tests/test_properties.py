@@ -99,3 +99,24 @@ def test_count_with_reset(spark, raw, data, minutes, limit):
             want.add(s)
             h.clear()
     assert got == want
+
+
+@SETTINGS
+@given(
+    raw=st.lists(st.tuples(st.integers(0, 1), st.integers(0, 30)), min_size=1, max_size=30),
+    width=st.sampled_from([1, 3, 100]),
+)
+def test_neighbours_across_buckets(spark, raw, width):
+    from eventlens.operators.scans import neighbours
+
+    rows = [(k, t, i) for i, (k, t) in enumerate(raw)]
+    df = spark.createDataFrame(rows, "k long, t long, id long")
+    out = neighbours(df, "k", ["t", "id"], F.floor(F.col("t") / width), ["id"], following=2, preceding=1).collect()
+    got = {r.id: (r._next1 and r._next1.id, r._next2 and r._next2.id, r._prev1 and r._prev1.id, r._first_of_key) for r in out}
+    want = {}
+    for k in {r[0] for r in rows}:
+        seq = sorted((r for r in rows if r[0] == k), key=lambda r: (r[1], r[2]))
+        for i, r in enumerate(seq):
+            nxt = [x[2] for x in seq[i + 1:i + 3]] + [None, None]
+            want[r[2]] = (nxt[0], nxt[1], seq[i - 1][2] if i else None, i == 0)
+    assert got == want
