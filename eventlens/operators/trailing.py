@@ -60,14 +60,17 @@ MAX_BLOCK_SETTING = "eventlens.trailing.maxBlockMinutes"
 def _sub_blocks(window_ms: Column, max_block_ms: int) -> Column:
     """How many sub-blocks a window is cut into: a power of two up to 32.
 
-    Window lengths are whole minutes, i.e. multiples of 60,000 ms = 32 x 1,875 ms,
-    so every such count divides the window exactly.
+    The count is also capped by the largest power of two dividing the window,
+    so the window always splits into whole sub-blocks of equal width.
     """
     ratio = window_ms.cast("double") / F.lit(float(max_block_ms))
     k = F.pow(F.lit(2.0), F.ceil(F.log2(ratio)))
+    # W & -W is the largest power of two dividing W, so W / k stays exact for
+    # any window length, not only whole minutes.
+    lowest_bit = window_ms.bitwiseAND(-window_ms)
     return (
         F.when(window_ms <= F.lit(max_block_ms), F.lit(1))
-        .otherwise(F.least(F.lit(MAX_SUB_BLOCKS), k.cast("bigint")))
+        .otherwise(F.least(F.lit(MAX_SUB_BLOCKS), k.cast("bigint"), lowest_bit))
         .cast("bigint")
     )
 
