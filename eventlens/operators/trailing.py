@@ -333,9 +333,10 @@ def count_with_reset(
         F.col(judge).alias("_judge"),
         *[c for c in carry if c != seq],
     )
-    n = num_partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     order = ["_pk", "_seq"] if arrival_order else ["_pk", "_t", "_seq"]
-    ordered = staged.repartition(n, "_pk").sortWithinPartitions(*order)
+    # Without an explicit count, adaptive execution may merge small partitions.
+    spread = staged.repartition(num_partitions, "_pk") if num_partitions else staged.repartition("_pk")
+    ordered = spread.sortWithinPartitions(*order)
     out_fields = [f for f in ordered.schema.fields if f.name not in ("_pk", "_t", "_w_ms", "_op", "_limit", "_agg", "_judge")]
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in out_fields)
     schema += ", r_value decimal(38,8), r_fired boolean"
@@ -515,8 +516,8 @@ def arrival_stats(
     )
     both = home.unionByName(context, allowMissingColumns=True)
     both = both.withColumn("_g", F.to_json(F.struct(*[F.col(k) for k in keys], F.col("_b"))))
-    n = num_partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = both.repartition(n, "_g").sortWithinPartitions("_g", "_seq")
+    spread = both.repartition(num_partitions, "_g") if num_partitions else both.repartition("_g")
+    ordered = spread.sortWithinPartitions("_g", "_seq")
     out_fields = [f for f in ordered.schema.fields if f.name not in ("_g", "_t", "_role", "_w_ms", "_v", "_b")]
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in out_fields)
     schema += ", f_sum decimal(38,8), f_cnt bigint, f_min decimal(38,8), f_max decimal(38,8)"
