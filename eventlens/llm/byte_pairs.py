@@ -103,14 +103,13 @@ class Codec:
             cut.append((first, rest))
         if len(self.words) > WORDS_REMEMBERED:
             self.words.clear()
-        self._learn(set().union(*(rest for _, rest in cut)) - self.words.keys())
+        self._learn([word for word in set().union(*(rest for _, rest in cut)) if word not in self.words])
         starts = self.tokenizer.encode_batch_fast([first for first, _ in cut], add_special_tokens=False)
         known = self.words.__getitem__
         return [_packed(start.ids) + b"".join(map(known, rest)) for start, (_, rest) in zip(starts, cut)]
 
-    def _learn(self, words: set[str]) -> None:
+    def _learn(self, new: list[str]) -> None:
         """Encode words that follow a space."""
-        new = list(words)
         for at in range(0, len(new), 10_000):
             part = new[at : at + 10_000]
             found = self.tokenizer.encode_batch_fast([" " + w for w in part], add_special_tokens=False)

@@ -87,7 +87,7 @@ class Gauge:
 
     def tokens(self, words: list[bytes]) -> np.ndarray:
         """Token ids of words, each taken as the start of a new word."""
-        new = list(set(words) - self.words.keys())
+        new = [w for w in set(words) if w not in self.words]
         if new:
             found = self.pieces.encode([w.decode(errors="replace") for w in new], num_threads=1)
             self.words.update((w, np.array(ids, dtype=np.int32).tobytes()) for w, ids in zip(new, found))

@@ -120,7 +120,9 @@ class Identifier:
         if len(self.places) > WORDS_REMEMBERED:
             self.forget()
         tokens = text.split()
-        for token in set(tokens) - self.places.keys():
+        for token in set(tokens):
+            if token in self.places:
+                continue
             place = len(self.places)
             if place == len(self.scores):
                 self.scores = np.concatenate([self.scores, np.zeros_like(self.scores)])
