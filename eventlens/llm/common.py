@@ -3,22 +3,12 @@
 from __future__ import annotations
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from eventlens.session import run_dir
+from eventlens.session import stored
 
-
-def stored(df: DataFrame, job: str) -> DataFrame:
-    """Write ``df`` to a fresh folder under the shared checkpoint folder and read it back.
-
-    This cuts the lineage in a way that survives lost executors, and tells the
-    planner the table's real size, so that later joins broadcast it only while
-    it is under ``spark.sql.autoBroadcastJoinThreshold``.
-    """
-    path = run_dir(df.sparkSession, job)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["held_out", "stored", "unit_hash", "utf8"]
 
 
 def utf8(values: pa.Array) -> list[bytes]:

@@ -156,7 +156,7 @@ def judge(measured: DataFrame) -> DataFrame:
     The rest is kept unless its fertility lies outside the usual band.
     """
     group = F.coalesce("lang", "script")
-    size = F.floor(F.log2(F.greatest("n_tokens", F.lit(1))))
+    size = F.floor(F.log2(F.greatest("n_words", F.lit(1))))  # noise adds tokens, but few words
     rows = measured.withColumns(
         {"band_group": group, "band_size": size, "chars_per_token": F.col("n_chars") / F.greatest("n_tokens", F.lit(1))}
     )
