@@ -4,7 +4,8 @@
 Here the rows are range-partitioned on the order (Spark samples the data to
 pick the bounds) and sorted within each partition; a row's position is its
 index inside its partition plus the sizes of all earlier partitions, taken
-from a table with one row per partition.
+from a table with one row per partition. The numbered rows are written once, as
+a second pass over the same rows could draw other bounds.
 """
 
 from __future__ import annotations
@@ -14,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventlens.session import stored
+
 _LOCAL_BITS = 33
 
 
@@ -28,6 +31,7 @@ def global_positions(rows: DataFrame, order: Sequence[Column], name: str = "posi
     ids = ids.withColumn("_part", F.shiftright("_id", _LOCAL_BITS)).withColumn(
         "_local", F.col("_id") - F.shiftleft(F.col("_part"), _LOCAL_BITS)
     )
+    ids = stored(ids, "positions")
     sizes = ids.groupBy("_part").agg(F.count("*").alias("_size"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))

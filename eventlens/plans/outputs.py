@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from eventlens.operators import rules as R
 from eventlens.plans import payments as P
 from eventlens.session import run_dir, use_utc
-from eventlens.streaming.runner import run_available
+from eventlens.streaming.runner import is_file, run_available
 
 ROUTES = ("alerts", "trace", "latency", "rules")
 
@@ -63,7 +63,8 @@ def publish_alerts(spark: SparkSession, data_dir: str, root: str, fmt: str = "js
         "rule_id",
         "arrival_seq",
     )
-    msgs.write.mode("ignore").parquet(staged)
+    if not is_file(spark, f"{staged}/_SUCCESS"):  # an interrupted write leaves a folder without this mark
+        msgs.write.mode("overwrite").parquet(staged)
     stream = spark.readStream.schema(FEED_DDL).parquet(staged)
     writer = stream.writeStream.format(fmt).options(**(options or {}))
     if fmt != "kafka":

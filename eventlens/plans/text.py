@@ -3,7 +3,7 @@ tagging lines with the configuration in force when they arrived."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.functions.text import WHITE_SPACE_CLASS, tokens
@@ -33,31 +33,26 @@ def word_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return t.groupBy("word").agg(F.count("*").alias("count"))
 
 
-def stream_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_word_count(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Sliding 3-second word counts every second over the text stream, by time of receipt.
 
-    The stream emits updated counts after each micro-batch (update mode);
-    each batch's updates are kept with the batch id, and the final count of a
-    (window, word) is its latest update.
+    Every micro-batch writes the counts of its own lines under its batch id,
+    and reading adds them up. Lines count however late they arrive, and no
+    count is held in state.
     """
     spark = use_utc(spark)
     src = table_stream(spark, data_dir, "text_lines", TEXT_DDL)
     words = src.select("received_at", F.explode(tokens(F.col("line"), WHITE_SPACE_CLASS)).alias("word"))
-    counts = (
-        words.withWatermark("received_at", "3 seconds")
-        .groupBy(F.window("received_at", "3 seconds", "1 second").alias("w"), "word")
-        .agg(F.count("*").alias("count"))
-        .select(F.col("w.end").alias("window_end"), "word", "count")
-    )
 
     def publish(batch: DataFrame, batch_id: int, root: str) -> None:
-        batch.write.mode("overwrite").parquet(f"{root}/updates/batch={batch_id}")
+        counts = batch.groupBy(F.window("received_at", "3 seconds", "1 second").alias("w"), "word").agg(F.count("*").alias("count"))
+        counts.select(F.col("w.end").alias("window_end"), "word", "count").write.mode("overwrite").parquet(
+            f"{root}/counts/batch={batch_id}"
+        )
 
-    root = stream_foreach_batch(spark, counts, "stream_word_count", publish, output_mode="update")
-    updates = spark.read.parquet(f"{root}/updates")
-    latest = Window.partitionBy("window_end", "word").orderBy(F.col("batch").desc())
-    final = updates.withColumn("_r", F.row_number().over(latest)).where("_r = 1")
-    return final.select("window_end", "word", "count")
+    root = stream_foreach_batch(spark, words, "stream_word_count", publish, base=base)
+    counts = spark.read.schema("window_end timestamp, word string, count bigint").parquet(f"{root}/counts")
+    return counts.groupBy("window_end", "word").agg(F.sum("count").alias("count"))
 
 
 def config_versions(polls: DataFrame) -> DataFrame:
@@ -79,10 +74,13 @@ def config_versions(polls: DataFrame) -> DataFrame:
     )
 
 
+DAY_US = 86_400_000_000
+
+
 def tag_with_config(lines: DataFrame, polls: DataFrame) -> DataFrame:
     """Each line with the configuration in force at its receipt time (null before the first)."""
     staged = lines.withColumn("_t", F.unix_micros("received_at"))
-    joined = interval_join(staged, "_t", config_versions(polls), "_from", "_to", how="left")
+    joined = interval_join(staged, "_t", config_versions(polls), "_from", "_to", how="left", bucket_ms=DAY_US)
     return joined.select("line_id", "line", "config")
 
 

@@ -105,54 +105,40 @@ def ride_fare_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return s.join(f, "ride_id", "inner").select("ride_id", "driver_id", "start_time", "payment_type", "tip", "total_fare")
 
 
-def pair_once_from(starts_: DataFrame, fares_: DataFrame, arrival: str = "_arrival") -> DataFrame:
-    """Pair START rows and fares per ride id, each match consuming both rows.
-
-    Both inputs carry ``arrival`` (an orderable arrival position). Rows of
-    both sides are merged per ride id in that order (the ride first on ties).
-    In a run of alternating sides the rows pair up from the start of the run;
-    two rows of the same side in a row start a new run, since the newer row
-    replaces the waiting one.
+def pair_once_from(feed: DataFrame) -> DataFrame:
+    """Pair START and FARE rows per ride id, each match consuming both rows.
+
+    Rows count in ``feed_seq`` order. In a run of alternating kinds the rows
+    pair up from the start of the run; two rows of the same kind in a row start
+    a new run, since the newer row replaces the waiting one.
     """
-    s = starts_.select("ride_id", "driver_id", "start_time", F.col(arrival).alias("_arrival")).withColumn("_side", F.lit(0))
-    f = fares_.select("ride_id", "payment_type", "tip", "total_fare", F.col(arrival).alias("_arrival")).withColumn(
-        "_side", F.lit(1)
-    )
-    both = s.unionByName(f, allowMissingColumns=True)
-    w = Window.partitionBy("ride_id").orderBy("_arrival", "_side")
-    both = both.withColumn("_cut", F.coalesce((F.lag("_side").over(w) == F.col("_side")).cast("int"), F.lit(1)))
+    both = feed.where(F.col("kind").isin("START", "FARE")).withColumn("_fare", F.col("kind") == "FARE")
+    w = Window.partitionBy("ride_id").orderBy("feed_seq")
+    both = both.withColumn("_cut", F.coalesce((F.lag("_fare").over(w) == F.col("_fare")).cast("int"), F.lit(1)))
     both = both.withColumn("_run", F.sum("_cut").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    wr = Window.partitionBy("ride_id", "_run").orderBy("_arrival", "_side")
-    both = both.withColumn("_pos", F.row_number().over(wr))
-
-    def prev(c: str):
-        return F.lag(c).over(wr)
-
-    paired = both.select(
+    wr = Window.partitionBy("ride_id", "_run").orderBy("feed_seq")
+    row = F.struct("feed_seq", "driver_id", "start_time", "payment_type", "tip", "total_fare")
+    both = both.select("ride_id", "_fare", row.alias("_row"), F.lag(row).over(wr).alias("_other"), F.row_number().over(wr).alias("_pos"))
+    paired = both.where(F.col("_pos") % 2 == 0).select(
         "ride_id",
-        "_pos",
-        F.when(F.col("_side") == 0, F.col("driver_id")).otherwise(prev("driver_id")).alias("driver_id"),
-        F.when(F.col("_side") == 0, F.col("start_time")).otherwise(prev("start_time")).alias("start_time"),
-        F.when(F.col("_side") == 1, F.col("payment_type")).otherwise(prev("payment_type")).alias("payment_type"),
-        F.when(F.col("_side") == 1, F.col("tip")).otherwise(prev("tip")).alias("tip"),
-        F.when(F.col("_side") == 1, F.col("total_fare")).otherwise(prev("total_fare")).alias("total_fare"),
+        F.when(F.col("_fare"), F.col("_other")).otherwise(F.col("_row")).alias("ride"),
+        F.when(F.col("_fare"), F.col("_row")).otherwise(F.col("_other")).alias("fare"),
     )
-    return paired.where(F.col("_pos") % 2 == 0).select(
-        "ride_id", "driver_id", "start_time", "payment_type", "tip", "total_fare"
+    return paired.select(
+        F.col("ride.feed_seq").alias("ride_seq"),
+        F.col("fare.feed_seq").alias("fare_seq"),
+        "ride_id",
+        "ride.driver_id",
+        "ride.start_time",
+        "fare.payment_type",
+        "fare.tip",
+        "fare.total_fare",
     )
 
 
 def pair_once(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pair rides and fares once per match.
-
-    The tables carry no shared arrival order, so arrival is taken as event
-    time (the ride's start time for both sides, whose fare arrives after it),
-    then table order.
-    """
-    arrival = F.struct(F.col("start_time"), F.monotonically_increasing_id())
-    s = starts(rides(spark, data_dir)).withColumn("_arrival", arrival)
-    f = fares(spark, data_dir).withColumn("_arrival", arrival)
-    return pair_once_from(s, f)
+    """Pair the rides and fares of the shared trip feed once per match, in order of arrival."""
+    return pair_once_from(read_table(spark, data_dir, "trip_feed"))
 
 
 def overdue_rides_from(r: DataFrame) -> DataFrame:

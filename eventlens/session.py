@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def use_utc(spark: SparkSession) -> SparkSession:
@@ -42,3 +42,16 @@ def run_dir(spark: SparkSession, job: str) -> str:
     run left behind.
     """
     return f"{shared_dir(spark)}/eventlens/{job}/{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` to a fresh folder under the shared folder and read it back.
+
+    This cuts the lineage in a way that survives lost executors, fixes what a
+    rerun could order differently, and tells the planner the table's real size,
+    so that later joins broadcast it only while it is under
+    ``spark.sql.autoBroadcastJoinThreshold``.
+    """
+    path = run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -3,6 +3,9 @@ typed transactions, with undecodable input set aside with a reason."""
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,11 +19,19 @@ from eventlens.sources.delimited import (
 )
 
 PAYMENT_TYPES = ("CSH", "CRD")
-MESSAGE_SCHEMA = (
-    "transactionId bigint, eventTime bigint, payeeId bigint, beneficiaryId bigint, "
-    "paymentAmount decimal(38,10), paymentType string, ingestionTimestamp bigint, "
-    "totalFare decimal(38,10), _corrupt_record string"
-)
+#: Keys of a payment message with their types.
+MESSAGE_FIELDS = {
+    "transactionId": "bigint",
+    "eventTime": "bigint",
+    "payeeId": "bigint",
+    "beneficiaryId": "bigint",
+    "paymentAmount": "decimal(18,4)",
+    "paymentType": "string",
+    "ingestionTimestamp": "bigint",
+    "totalFare": "decimal(18,4)",
+}
+#: What a value may look like in JSON for each type.
+JSON_KINDS = {"bigint": "BIGINT|VOID", "string": "STRING|VOID", "decimal(18,4)": r"BIGINT|DECIMAL\(.*\)|DOUBLE|FLOAT|VOID"}
 LINE_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
@@ -37,19 +48,34 @@ def decode_messages(messages: DataFrame, seq: str = "msg_id", value: str = "valu
     id, event time and payee are required. Unknown keys are ignored.
     """
     text = strip(F.col(value))
-    parsed = F.from_json(text, MESSAGE_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt_record", "mode": "PERMISSIVE"})
-    staged = messages.select(seq, F.col(value).alias("_raw"), text.alias("_text"), parsed.alias("_m"))
-    amount = F.col("_m.paymentAmount").try_cast("decimal(18,4)")
-    fare = F.col("_m.totalFare").try_cast("decimal(18,4)")
+    # Inside an array, anything after the first object makes bad JSON or a second element.
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    staged = messages.select(seq, text.alias("_text"), listed.alias("_json"))
+    fields = {name: F.try_variant_get("_json", f"$[0].{name}", kind) for name, kind in MESSAGE_FIELDS.items()}
+    right_kinds = [
+        F.coalesce(
+            F.schema_of_variant(F.try_variant_get("_json", f"$[0].{name}", "variant")).rlike(f"^({JSON_KINDS[kind]})$"), F.lit(True)
+        )
+        for name, kind in MESSAGE_FIELDS.items()
+    ]
+    well_formed = F.col("_json").isNotNull() & F.try_variant_get("_json", "$[1]", "variant").isNull() & reduce(and_, right_kinds)
+    staged = staged.select("*", F.struct(*(column.alias(name) for name, column in fields.items())).alias("_m"), well_formed.alias("_ok"))
+
+    def too_large(name: str) -> F.Column:
+        """A number that is there but does not fit."""
+        given = F.schema_of_variant(F.try_variant_get("_json", f"$[0].{name}", "variant"))
+        return F.col(f"_m.{name}").isNull() & F.coalesce(given != "VOID", F.lit(False))
+
+    amount, fare = F.col("_m.paymentAmount"), F.col("_m.totalFare")
     checks = [
         (F.col("_text").isNull() | ~F.col("_text").startswith("{") | ~F.col("_text").endswith("}"), "not a JSON object"),
-        (F.col("_m").isNull() | F.col("_m._corrupt_record").isNotNull(), "bad JSON or wrong value type"),
+        (~F.col("_ok"), "bad JSON or wrong value type"),
         (
             F.col("_m.transactionId").isNull() | F.col("_m.eventTime").isNull() | F.col("_m.payeeId").isNull(),
             "missing required field",
         ),
         (
-            (F.col("_m.paymentAmount").isNotNull() & amount.isNull()) | (F.col("_m.totalFare").isNotNull() & fare.isNull()),
+            too_large("paymentAmount") | too_large("totalFare"),
             "amount out of range",
         ),
     ]

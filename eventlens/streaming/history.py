@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventlens.streaming.runner import is_dir
+
 
 class BatchHistory:
     """History of a streaming job under ``root``."""
@@ -35,17 +37,15 @@ class BatchHistory:
 
     def watermark_before(self, batch_id: int, delay: int) -> int | None:
         """Largest event time of batches before ``batch_id``, minus ``delay``."""
-        try:
-            marks = self.spark.read.schema("max_ts bigint, batch int").parquet(f"{self.root}/marks")
-        except Exception:
+        if not is_dir(self.spark, f"{self.root}/marks"):
             return None
+        marks = self.spark.read.schema("max_ts bigint, batch int").parquet(f"{self.root}/marks")
         top = marks.where(F.col("batch") < batch_id).agg(F.max("max_ts")).first()[0]
         return None if top is None else int(top) - delay
 
 
 def outputs(spark: SparkSession, path: str, ddl: str, columns: list[str]) -> DataFrame:
     """All batches written under ``path`` (one folder per batch id)."""
-    try:
-        return spark.read.schema(f"{ddl}, batch int").parquet(path).select(*columns)
-    except Exception:
-        return spark.createDataFrame([], ddl).select(*columns)
+    if not is_dir(spark, path):
+        return spark.createDataFrame([], f"{ddl}, batch int").select(*columns)
+    return spark.read.schema(f"{ddl}, batch int").parquet(path).select(*columns)

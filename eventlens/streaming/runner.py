@@ -16,15 +16,11 @@ from pyspark.sql.streaming import DataStreamWriter
 from eventlens.session import run_dir
 
 
-def run_available(writer: DataStreamWriter, checkpoint: str, timeout_s: int = 1800) -> None:
+def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
     """Start ``writer`` with ``checkpoint``, drain all available input, stop."""
     q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     try:
-        done = q.awaitTermination(timeout_s)
-        if not done:
-            raise TimeoutError("streaming query did not finish in time")
-        if q.exception() is not None:
-            raise q.exception()
+        q.awaitTermination()
     finally:
         if q.isActive:
             q.stop()
@@ -69,11 +65,22 @@ def stream_foreach_batch(
     return root
 
 
-def _is_dir(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
+def _status(spark: SparkSession, path: str):
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+    return fs.getFileStatus(p) if fs.exists(p) else None
+
+
+def is_dir(spark: SparkSession, path: str) -> bool:
+    """Whether a folder exists at ``path``, in whatever store it names."""
+    status = _status(spark, path)
+    return status is not None and status.isDirectory()
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a file exists at ``path``, in whatever store it names."""
+    status = _status(spark, path)
+    return status is not None and status.isFile()
 
 
 def table_stream(spark: SparkSession, data_dir: str, name: str, ddl: str, max_files: int | None = None) -> DataFrame:
@@ -87,6 +94,6 @@ def table_stream(spark: SparkSession, data_dir: str, name: str, ddl: str, max_fi
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     path = f"{base}/{name}.parquet"
-    if _is_dir(spark, path):
+    if is_dir(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base)

@@ -102,22 +102,17 @@ def _enrich_state(key, batches: Iterator[pd.DataFrame], state: GroupState) -> It
     """Per ride: keep the START or the fare that came first; emit the pair
     once both are known, then remember that the ride is done."""
     (ride_id,) = key
-    if state.hasTimedOut:
-        state.remove()
-        return
     if state.exists:
         done, ride, fare = state.get
         ride = None if ride is None else tuple(ride)
         fare = None if fare is None else tuple(fare)
     else:
         done, ride, fare = False, None, None
-    last_ms = 0
     out = None
     for pdf in batches:
         for side, drv, st, pt, tip, tot in zip(
             pdf["_side"], pdf["driver_id"], pdf["start_ms"], pdf["payment_type"], pdf["tip"], pdf["total_fare"]
         ):
-            last_ms = max(last_ms, int(st))
             if done:
                 continue
             if side == 0 and ride is None:
@@ -137,8 +132,6 @@ def _enrich_state(key, batches: Iterator[pd.DataFrame], state: GroupState) -> It
                     }
                 )
     state.update((done, None if done else ride, None if done else fare))
-    wm = state.getCurrentWatermarkMs()
-    state.setTimeoutTimestamp(max(last_ms + 6 * 3_600_000, wm + 1))
     if out is not None:
         yield out
 
@@ -147,8 +140,10 @@ def ride_fare_join_job(spark: SparkSession, data_dir: str, base: str | None = No
     """Join each started ride with one of its fares, once, on streams.
 
     START rows and fares are read as streams and merged per ride id in keyed
-    state, so repeated START rows or fares never produce a second row, and the
-    state of a ride is dropped six hours of event time after its start.
+    state. A ride waits for its fare, and a fare for its ride, without a time
+    limit; afterwards only a mark stays, so that repeated rows never produce a
+    second pair. For many open rides, choose the RocksDB state store
+    (``spark.sql.streaming.stateStore.providerClass``).
     """
     spark = use_utc(spark)
     r = _table_stream(spark, data_dir, "rides", RIDE_DDL).where(F.col("is_start"))
@@ -162,7 +157,7 @@ def ride_fare_join_job(spark: SparkSession, data_dir: str, base: str | None = No
         "ride_id", F.lit(None).cast("bigint").alias("driver_id"), "start_time",
         "payment_type", "tip", "total_fare", F.lit(1).alias("_side"),
     )
-    both = rs.unionByName(fs).withColumn("start_ms", F.unix_millis("start_time")).withWatermark("start_time", "3 hours")
+    both = rs.unionByName(fs).withColumn("start_ms", F.unix_millis("start_time"))
     schema = "ride_id bigint, driver_id bigint, start_time timestamp, payment_type string, tip float, total_fare float"
     pairs = both.groupBy("ride_id").applyInPandasWithState(
         _enrich_state,
@@ -170,7 +165,7 @@ def ride_fare_join_job(spark: SparkSession, data_dir: str, base: str | None = No
         "done boolean, ride struct<driver_id:bigint,start_ms:bigint>, "
         "fare struct<payment_type:string,tip:double,total_fare:double>",
         "append",
-        GroupStateTimeout.EventTimeTimeout,
+        GroupStateTimeout.NoTimeout,
     )
     root = base or run_dir(spark, "ride_fare_join_job")
     writer = pairs.writeStream.format("parquet").outputMode("append").option("path", f"{root}/out")

@@ -44,14 +44,11 @@ def test_runs_after_any_row(spark):
 
 
 def test_pair_once_consumes_both_rows(spark):
-    starts = spark.createDataFrame(
-        [(7, 1, T0, 1), (7, 2, T0, 2), (7, 3, T0, 5)], "ride_id long, driver_id long, start_time timestamp, _arrival long"
+    rows = [(1, "START", 1), (2, "START", 2), (3, "FARE", None), (4, "FARE", None), (5, "START", 3), (6, "END", 3)]
+    feed = spark.createDataFrame(rows, "feed_seq long, kind string, driver_id long").selectExpr(
+        "*", "7L AS ride_id", "timestamp'2026-03-01' AS start_time", "'CSH' AS payment_type", "1.0 AS tip", "2.0 AS total_fare"
     )
-    fares = spark.createDataFrame(
-        [(7, "F1", 1.0, 1.0, 3), (7, "F2", 2.0, 2.0, 4)], "ride_id long, payment_type string, tip float, total_fare float, _arrival long"
-    )
-    got = sorted((r.driver_id, r.payment_type) for r in T.pair_once_from(starts, fares).collect())
-    assert got == [(2, "F1"), (3, "F2")]
+    assert {(r.ride_seq, r.fare_seq, r.driver_id) for r in T.pair_once_from(feed).collect()} == {(2, 3, 2), (5, 4, 3)}
 
 
 def test_overdue_boundary(spark):
