@@ -18,7 +18,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.llm.common import stored, utf8
@@ -149,6 +149,15 @@ def measure(docs: DataFrame, model_path: str | os.PathLike) -> DataFrame:
     return docs.select("doc_id", lang.alias("lang"), measures("text").alias("m")).select("doc_id", "lang", "m.*")
 
 
+def _usual(measure: str) -> Column:
+    """The median in steps of 0.001.
+
+    The steps bound what the exact median has to remember, and the result does
+    not depend on the order in which partial results are merged.
+    """
+    return F.percentile(F.round(F.least(measure, F.lit(100.0)), 3), F.lit(0.5))
+
+
 def judge(measured: DataFrame) -> DataFrame:
     """Add ``base_failed`` and ``kept`` to measured documents.
 
@@ -164,8 +173,8 @@ def judge(measured: DataFrame) -> DataFrame:
         rows.groupBy("band_group", "band_size")
         .agg(
             F.count("*").alias("band_docs"),
-            F.percentile_approx("chars_per_token", 0.5, 1000).alias("usual_chars"),
-            F.percentile_approx("token_entropy", 0.5, 1000).alias("usual_entropy"),
+            _usual("chars_per_token").alias("usual_chars"),
+            _usual("token_entropy").alias("usual_entropy"),
         )
         .filter(F.col("band_docs") >= LEAST_GROUP)
     )
