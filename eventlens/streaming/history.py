@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.streaming.runner import is_dir
+from eventlens.streaming.runner import delete_dir, is_dir
 
 
 class BatchHistory:
@@ -21,26 +21,37 @@ class BatchHistory:
 
     def __init__(self, spark: SparkSession, root: str, ddl: str, ts: str):
         self.spark, self.root, self.ddl, self.ts = spark, root, ddl, ts
+        self.written: set[int] = set()
 
     def append(self, batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{self.root}/history/batch={batch_id}")
         marks = batch.agg(F.max(self.ts).alias("max_ts")).withColumn("batch", F.lit(batch_id))
         marks.write.mode("overwrite").parquet(f"{self.root}/marks/batch={batch_id}")
+        self.written.add(batch_id)
+
+    def _marks(self) -> DataFrame:
+        return self.spark.read.schema("max_ts bigint, batch int").parquet(f"{self.root}/marks")
+
+    def free(self, before_ts: int) -> None:
+        """Delete the rows of batches that this run wrote and that end before ``before_ts``."""
+        old = self._marks().where((F.col("max_ts") < F.lit(before_ts)) & F.col("batch").isin(*self.written))
+        for (batch_id,) in old.select("batch").collect():
+            delete_dir(self.spark, f"{self.root}/history/batch={batch_id}")
+            self.written.remove(batch_id)
 
     def rows(self, upto: int, since_ts: int | None = None) -> DataFrame:
-        """History rows of batches ``<= upto``, optionally with ``ts >= since_ts``."""
+        """Rows of batch ``upto`` and of the batches before it, those with ``ts >= since_ts`` if given."""
         h = self.spark.read.schema(f"{self.ddl}, batch int").parquet(f"{self.root}/history")
-        h = h.where(F.col("batch") <= upto)
+        earlier = h.where(F.col("batch") < upto)
         if since_ts is not None:
-            h = h.where(F.col(self.ts) >= F.lit(since_ts))
-        return h
+            earlier = earlier.where(F.col(self.ts) >= F.lit(since_ts))
+        return earlier.union(h.where(F.col("batch") == upto))
 
     def watermark_before(self, batch_id: int, delay: int) -> int | None:
         """Largest event time of batches before ``batch_id``, minus ``delay``."""
         if not is_dir(self.spark, f"{self.root}/marks"):
             return None
-        marks = self.spark.read.schema("max_ts bigint, batch int").parquet(f"{self.root}/marks")
-        top = marks.where(F.col("batch") < batch_id).agg(F.max("max_ts")).first()[0]
+        top = self._marks().where(F.col("batch") < batch_id).agg(F.max("max_ts")).first()[0]
         return None if top is None else int(top) - delay
 
 

@@ -9,7 +9,8 @@ from eventlens.operators.ranking import global_positions
 from eventlens.plans import clickstream, outputs, text
 from eventlens.session import run_dir
 from eventlens.sources.payments import decode_messages
-from eventlens.streaming import trips
+from eventlens.streaming import rules, trips
+from eventlens.streaming.history import BatchHistory
 
 
 def test_rides_wait_for_fares_across_restarts(spark, sf0001, tmp_path):
@@ -86,3 +87,28 @@ def test_strict_messages(spark, message, amount):
     good, rejects = decode_messages(spark.createDataFrame([(1, message)], "msg_id long, value string"))
     found = [None if r.payment_amount is None else str(r.payment_amount) for r in good.collect()]
     assert (found or ["rejected"]) == [amount] and rejects.count() == (amount == "rejected")
+
+
+def test_late_payments_are_flagged_or_dropped_and_old_history_goes(spark, sf0001, tmp_path):
+    payments = spark.read.parquet(f"{sf0001}/payments.parquet")
+    late = {r[0] for r in rules.watermark_labels(payments).filter("is_late").select("arrival_seq").collect()}
+    half = payments.count() // 2
+    data = str(tmp_path / "data")
+    spark.read.parquet(f"{sf0001}/rule_feed.parquet").write.parquet(f"{data}/rule_feed.parquet")
+    payments.filter(F.col("arrival_seq") <= half).coalesce(1).write.parquet(f"{data}/payments.parquet")
+    jobs = {"flag": rules.stream_late_events, "drop": rules.stream_state_eviction}
+    for name, job in jobs.items():
+        job(spark, data, str(tmp_path / name))
+    payments.filter(F.col("arrival_seq") > half).coalesce(1).write.mode("append").parquet(f"{data}/payments.parquet")
+    flagged, dropped = (job(spark, data, str(tmp_path / name)).collect() for name, job in jobs.items())
+    assert any(r.is_late for r in flagged) and all(r.is_late == (r.arrival_seq in late) for r in flagged)
+    assert dropped and not late & {r.arrival_seq for r in dropped}
+
+
+def test_history_is_freed_by_batch(spark, tmp_path):
+    history = BatchHistory(spark, str(tmp_path), "t bigint", "t")
+    for batch_id, t in enumerate((10, 20, 5)):
+        history.append(spark.createDataFrame([(t,)], "t bigint"), batch_id)
+    assert sorted(r.t for r in history.rows(2, 15).collect()) == [5, 20]
+    history.free(15)
+    assert [r.t for r in history.rows(2).collect()] == [20] and history.watermark_before(3, 0) == 20
