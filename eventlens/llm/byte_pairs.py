@@ -17,11 +17,13 @@ import base64
 import os
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.broadcast import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +32,9 @@ from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 #: How the public rank files expect text to be split before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Words remembered by one Python worker before it starts afresh.
-WORDS_REMEMBERED = 400_000
+WORDS_REMEMBERED = 100_000
+#: Text that is split into words at a time; one longer text counts as a portion of its own.
+PORTION_BYTES = 1 << 20
 
 _SPACE_RUN = re.compile(r"\s ")
 _WORD_START = re.compile(r"(?<=\S)(?= )")
@@ -78,17 +82,22 @@ def build_tokenizer(ranks: dict[bytes, int]) -> Tokenizer:
     return tokenizer
 
 
-class Codec:
-    """Encodes and decodes texts in one Python worker."""
+@dataclass(frozen=True)
+class Vocabulary:
+    """What the executors need to encode and decode."""
+
+    definition: str
+    """The tokenizer in the JSON form of the ``tokenizers`` library."""
+    tokens: list[bytes]
+    """The bytes of each token id."""
+
+
+class Encoder:
+    """Encodes texts in one Python worker."""
 
     def __init__(self, definition: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker for every core already
         self.tokenizer = Tokenizer.from_str(definition)
-        byte_of = {c: b for b, c in enumerate(byte_alphabet())}
-        vocabulary = self.tokenizer.get_vocab()
-        self.tokens = [b""] * (max(vocabulary.values(), default=-1) + 1)
-        for token, i in vocabulary.items():
-            self.tokens[i] = bytes(byte_of[c] for c in token)
-        self.lengths = np.array([len(t) for t in self.tokens], dtype=np.int64)
         self.words: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
@@ -115,51 +124,63 @@ class Codec:
             found = self.tokenizer.encode_batch_fast([" " + w for w in part], add_special_tokens=False)
             self.words.update((w, _packed(e.ids)) for w, e in zip(part, found))
 
-    def decode(self, ids: bytes) -> bytes:
-        """The bytes that packed ids stand for."""
-        return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, dtype="<u4").tolist()))
 
-    def offsets(self, text: bytes, ids: bytes) -> tuple[np.ndarray, np.ndarray]:
-        """First character of each token, and the one after its last.
+def token_bytes(ids: bytes, tokens: list[bytes]) -> bytes:
+    """The bytes that packed ids stand for."""
+    return b"".join(map(tokens.__getitem__, np.frombuffer(ids, dtype="<u4").tolist()))
+
 
-        A character whose bytes are split between tokens belongs to each of them.
-        """
-        ends = np.cumsum(self.lengths[np.frombuffer(ids, dtype="<u4")])
-        starts = np.concatenate([[0], ends[:-1]]).astype(np.int64)
-        character = np.cumsum((np.frombuffer(text, dtype=np.uint8) & 0xC0) != 0x80) - 1
-        return character[starts], character[ends - 1] + 1
+def token_ranges(text: bytes, ids: bytes, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First character of each token, and the one after its last, from the byte length of every token id.
+
+    A character whose bytes are split between tokens belongs to each of them.
+    """
+    ends = np.cumsum(lengths[np.frombuffer(ids, dtype="<u4")])
+    starts = np.concatenate([[0], ends[:-1]]).astype(np.int64)
+    character = np.cumsum((np.frombuffer(text, dtype=np.uint8) & 0xC0) != 0x80) - 1
+    return character[starts], character[ends - 1] + 1
 
 
 def _packed(ids: list[int]) -> bytes:
     return np.array(ids, dtype="<u4").tobytes()
 
 
-@lru_cache(maxsize=2)
-def _codec(definition: str) -> Codec:
-    return Codec(definition)
+@lru_cache(maxsize=1)
+def _encoder(definition: str) -> Encoder:
+    return Encoder(definition)
 
 
 def share_tokenizer(spark: SparkSession, ranks_path: str | os.PathLike) -> Broadcast:
-    """Read a rank file on the driver and send the tokenizer (2 to 3 MB) to the executors."""
-    return spark.sparkContext.broadcast(build_tokenizer(read_ranks(ranks_path)).to_str())
+    """Read a rank file on the driver and send its vocabulary (3 to 4 MB) to the executors."""
+    ranks = read_ranks(ranks_path)
+    tokens = [b""] * (max(ranks.values(), default=-1) + 1)
+    for token, i in ranks.items():
+        tokens[i] = token
+    return spark.sparkContext.broadcast(Vocabulary(build_tokenizer(ranks).to_str(), tokens))
+
+
+def _portions(texts: pa.Array) -> Iterator[list[str]]:
+    """The texts in order, in lists of about :data:`PORTION_BYTES`."""
+    sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+    portion = (np.cumsum(sizes) - sizes) // PORTION_BYTES
+    cuts = [0, *(np.flatnonzero(np.diff(portion)) + 1).tolist(), len(texts)]
+    for start, end in zip(cuts, cuts[1:]):
+        yield [t or "" for t in texts.slice(start, end - start).to_pylist()]
 
 
-def encode(text: Column, tokenizer: Broadcast, batch: int = 500) -> Column:
+def encode(text: Column, vocabulary: Broadcast) -> Column:
     """Packed token ids of a text column; a null text has none."""
 
     @F.arrow_udf("binary")
     def packed_ids(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = _codec(tokenizer.value)
+        encoder = _encoder(vocabulary.value.definition)
         for texts in columns:
-            out: list[bytes] = []
-            for at in range(0, len(texts), batch):
-                out += codec.encode([t or "" for t in texts.slice(at, batch).to_pylist()])
-            yield pa.array(out, type=pa.binary())
+            yield pa.array([ids for part in _portions(texts) for ids in encoder.encode(part)], type=pa.binary())
 
     return packed_ids(text)
 
 
-def decode(ids: Column, tokenizer: Broadcast) -> Column:
+def decode(ids: Column, vocabulary: Broadcast) -> Column:
     """The bytes behind packed token ids.
 
     The result is binary: a list of ids that was cut inside a character does
@@ -167,32 +188,32 @@ def decode(ids: Column, tokenizer: Broadcast) -> Column:
     """
 
     @F.arrow_udf("binary")
-    def token_bytes(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = _codec(tokenizer.value)
+    def decoded(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        tokens = vocabulary.value.tokens
         for packed in columns:
-            yield pa.array([codec.decode(p or b"") for p in packed.to_pylist()], type=pa.binary())
+            yield pa.array([token_bytes(p.as_py() or b"", tokens) for p in packed], type=pa.binary())
 
-    return token_bytes(ids)
+    return decoded(ids)
 
 
-def decode_text(ids: Column, tokenizer: Broadcast) -> Column:
+def decode_text(ids: Column, vocabulary: Broadcast) -> Column:
     """The text behind packed token ids; bytes of split characters become U+FFFD."""
 
     @F.arrow_udf("string")
-    def token_text(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = _codec(tokenizer.value)
+    def decoded(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        tokens = vocabulary.value.tokens
         for packed in columns:
-            yield pa.array([codec.decode(p or b"").decode(errors="replace") for p in packed.to_pylist()], type=pa.string())
+            yield pa.array([token_bytes(p.as_py() or b"", tokens).decode(errors="replace") for p in packed], type=pa.string())
 
-    return token_text(ids)
+    return decoded(ids)
 
 
-def token_offsets(text: Column, ids: Column, tokenizer: Broadcast) -> Column:
+def token_offsets(text: Column, ids: Column, vocabulary: Broadcast) -> Column:
     """Character range of every token: an array of (start, end), the end excluded."""
 
     @F.arrow_udf("array<struct<start:int,end:int>>")
     def ranges(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        codec = _codec(tokenizer.value)
+        lengths = np.array([len(t) for t in vocabulary.value.tokens], dtype=np.int64)
         kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
         for texts, packed in columns:
             rows = []
@@ -200,7 +221,7 @@ def token_offsets(text: Column, ids: Column, tokenizer: Broadcast) -> Column:
                 if not ids:
                     rows.append([])
                     continue
-                starts, ends = codec.offsets((text or "").encode(), ids)
+                starts, ends = token_ranges((text or "").encode(), ids, lengths)
                 rows.append([{"start": s, "end": e} for s, e in zip(starts.tolist(), ends.tolist())])
             yield pa.array(rows, type=kind)
 
@@ -213,6 +234,5 @@ def encode_documents(docs: DataFrame, ranks_path: str | os.PathLike) -> DataFram
     Null and empty texts get an empty ``token_ids``. Columns of ``docs`` with
     these names are replaced; all others, and repeated rows, stay as they are.
     """
-    tokenizer = share_tokenizer(docs.sparkSession, ranks_path)
-    encoded = docs.withColumn("token_ids", encode(F.col("text"), tokenizer))
+    encoded = docs.withColumn("token_ids", encode(F.col("text"), share_tokenizer(docs.sparkSession, ranks_path)))
     return encoded.withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("long"))
