@@ -86,6 +86,10 @@ def parse_rule_feed(
         line, RULE_JSON_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt_record", "mode": "PERMISSIVE"}
     )
 
+    # Inside an array, anything after the object makes bad JSON or a second element.
+    listed = F.try_parse_json(F.concat(F.lit("["), line, F.lit("]")))
+    one_object = listed.isNotNull() & F.try_variant_get(listed, "$[1]", "variant").isNull()
+
     fields = F.split(F.regexp_replace(F.translate(line, "()", ""), r",+\z", ""), ",", -1)
     n_fields = F.when(line == "", F.lit(0)).otherwise(F.size(fields))
 
@@ -98,6 +102,7 @@ def parse_rule_feed(
         "*",
         is_json.alias("_is_json"),
         F.when(is_json, js).alias("_js"),
+        F.when(is_json, one_object).alias("_one_object"),
         n_fields.alias("_n"),
         F.when(is_json, js["ruleId"]).otherwise(fld(0)).alias("_id_text"),
         F.when(is_json, js["ruleState"]).otherwise(F.upper(fld(1))).alias("_state"),
@@ -133,7 +138,7 @@ def parse_rule_feed(
     not_control = state != "CONTROL"
 
     reason = (
-        F.when(F.col("_is_json") & F.col("_js._corrupt_record").isNotNull(), "bad json")
+        F.when(F.col("_is_json") & (F.col("_js._corrupt_record").isNotNull() | ~F.col("_one_object")), "bad json")
         .when(~F.col("_is_json") & (F.col("_n") != 9), "wrong field count")
         .when(_bad_number(F.col("_id_text"), INT_TEXT) | (F.col("_id_text").isNotNull() & rule_id.isNull()), "bad rule id")
         .when(

@@ -176,3 +176,16 @@ def test_pause_keeps_history_and_clear_forgets_it(spark):
     )
     log, _ = parse_rule_feed(feed)
     assert R.lifecycle_evaluations(p, log).where("fired").count() == 0
+
+
+def test_rule_messages_must_be_one_json_object(spark):
+    """Lines made up for the test: one good message, the rest with broken syntax."""
+    good = (
+        '{"ruleId": 1, "ruleState": "ACTIVE", "groupingKeyNames": ["payee_id"], "aggregateFieldName": "payment_amount", '
+        '"aggregatorFunctionType": "SUM", "limitOperatorType": "GREATER", "limit": "5", "windowMinutes": 10}'
+    )
+    lines = [good, good + " ", good.replace('"', "'"), good + " and more", good + good, good + "," + good, good[:-1]]
+    feed = spark.createDataFrame(list(enumerate(lines)), "seq long, line string").selectExpr("seq", "timestamp '2026-03-01' AS effective_at", "line")
+    rules, rejects = parse_rule_feed(feed)
+    assert sorted(r["seq"] for r in rules.collect()) == [0, 1]
+    assert {r["seq"]: r["reason"] for r in rejects.collect()} == dict.fromkeys(range(2, 7), "bad json")
