@@ -216,6 +216,28 @@ def ride_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("driver_id", "rides", "ride_id", "start_time")
 
 
+def driver_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minutes each driver carried passengers per UTC day, time shared by several rides counted once.
+
+    A ride is cut at midnight. In order of their start, the rides of a driver's
+    day each add only the time after everything before them has ended.
+    """
+    rides = read_table(use_utc(spark), data_dir, "rides").where("not is_start and end_time > start_time")
+    days = F.sequence(F.to_date("start_time"), F.to_date(F.col("end_time") - F.expr("interval 1 microsecond")))
+    parts = rides.select("driver_id", "ride_id", "start_time", "end_time", F.explode(days).alias("day")).select(
+        "driver_id",
+        "day",
+        "ride_id",
+        F.unix_micros(F.greatest("start_time", F.col("day").cast("timestamp"))).alias("begin"),
+        F.unix_micros(F.least("end_time", F.date_add("day", 1).cast("timestamp"))).alias("end"),
+    )
+    earlier = Window.partitionBy("driver_id", "day").orderBy("begin", "end").rowsBetween(Window.unboundedPreceding, -1)
+    added = F.greatest(F.lit(0), F.col("end") - F.greatest("begin", F.max("end").over(earlier)))
+    return parts.withColumn("added", added).groupBy("driver_id", "day").agg(
+        (F.sum("added") / 60e6).alias("busy_minutes"), F.count_distinct("ride_id").alias("rides")
+    )
+
+
 # --- reference SQL (DuckDB) ---------------------------------------------------
 
 
@@ -290,7 +312,24 @@ RIDE_COUNT_JOB_SQL = (
     "timezone('UTC', start_time) AS start_time FROM rides WHERE is_start"
 )
 
+DRIVER_UTILIZATION_SQL = """
+WITH parts AS (
+    SELECT driver_id, ride_id, CAST(d AS DATE) AS day, greatest(start_time, d) AS s, least(end_time, d + INTERVAL 1 DAY) AS e
+    FROM (SELECT *, unnest(generate_series(date_trunc('day', start_time), end_time - INTERVAL 1 MICROSECOND, INTERVAL 1 DAY)) AS d
+          FROM rides WHERE NOT is_start AND end_time > start_time)),
+cuts AS (
+    SELECT driver_id, day, p, lead(p) OVER (PARTITION BY driver_id, day ORDER BY p) AS q
+    FROM (SELECT driver_id, day, s AS p FROM parts UNION SELECT driver_id, day, e FROM parts)),
+busy AS (
+    SELECT driver_id, day, sum(epoch_us(q) - epoch_us(p)) / 60e6 AS busy_minutes FROM cuts c
+    WHERE EXISTS (SELECT 1 FROM parts r WHERE r.driver_id = c.driver_id AND r.day = c.day AND r.s <= c.p AND r.e >= c.q)
+    GROUP BY ALL)
+SELECT driver_id, day, busy_minutes, rides FROM busy
+JOIN (SELECT driver_id, day, count(DISTINCT ride_id) AS rides FROM parts GROUP BY ALL) USING (driver_id, day)
+"""
+
 ORACLE_SQL = {
+    "driver_utilization": DRIVER_UTILIZATION_SQL,
     "project": PROJECT_SQL,
     "geofence_filter": GEOFENCE_FILTER_SQL,
     "grid_cells": GRID_CELLS_SQL,
