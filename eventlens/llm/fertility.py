@@ -5,7 +5,8 @@ tokens. Text full of symbols, broken words or markup needs more tokens per
 character, falls back to single bytes, or draws its tokens from a narrower set.
 These three measures are compared with what is usual for documents of the same
 language (or script, where the language is unknown) and similar length, learned
-from the whole corpus.
+from the whole corpus. Where these are too few, the closest larger group stands
+in for them.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ FERTILITY_TOLERANCE = 0.05
 ENTROPY_TOLERANCE = 0.25
 #: Largest share of tokens that are single bytes.
 MOST_BYTE_SHARE = 0.2
-#: A group with fewer documents has no usual values, and rejects nothing but by its byte share.
+#: A group with fewer documents has no usual values of its own and borrows those of a larger one.
 LEAST_GROUP = 20
 #: Words remembered by one Python worker before it starts afresh.
 WORDS_REMEMBERED = 400_000
@@ -158,38 +159,85 @@ def _usual(measure: str) -> Column:
     return F.percentile(F.round(F.least(measure, F.lit(100.0)), 3), F.lit(0.5))
 
 
-def judge(measured: DataFrame) -> DataFrame:
-    """Add ``base_failed`` and ``kept`` to measured documents.
+def _groups() -> Column:
+    """The groups that a document can be compared with, the best first.
 
-    ``base_failed``: fewer than 50 words, or over half of the words repeated.
-    The rest is kept unless its fertility lies outside the usual band.
+    Its language at its length, its language at any length, its script and the
+    whole corpus at its length, and the whole corpus. ``size`` is null where
+    the length does not matter.
     """
-    group = F.coalesce("lang", "script")
-    size = F.floor(F.log2(F.greatest("n_words", F.lit(1))))  # noise adds tokens, but few words
-    rows = measured.withColumns(
-        {"band_group": group, "band_size": size, "chars_per_token": F.col("n_chars") / F.greatest("n_tokens", F.lit(1))}
+    language, size = F.col("band_group"), F.col("band_size")
+    groups = [(language, size), (language, None), (F.col("script"), size), (F.lit("all"), size), (F.lit("all"), None)]
+    return F.array(
+        *(
+            F.struct(F.lit(level).alias("level"), name.alias("name"), F.lit(length).cast("long").alias("size"))
+            for level, (name, length) in enumerate(groups)
+        )
     )
-    usual = (
-        rows.groupBy("band_group", "band_size")
+
+
+def usual_values(rows: DataFrame) -> DataFrame:
+    """The usual values for each ``band_group``, ``script`` and ``band_size`` that occurs.
+
+    They come from the first of the document's groups with enough documents
+    at the nearest length. ``borrowed`` tells whether that is another group than
+    its own, whose documents have the usual ``usual_brevity``.
+    """
+    keys = ["band_group", "script", "band_size"]
+    values = (
+        rows.withColumn("group", F.explode(_groups()))
+        .filter((F.col("group.level") == 0) | ~F.col("base_failed"))
+        .groupBy("group")
         .agg(
             F.count("*").alias("band_docs"),
             _usual("chars_per_token").alias("usual_chars"),
             _usual("token_entropy").alias("usual_entropy"),
+            _usual("brevity").alias("usual_brevity"),
         )
-        .filter(F.col("band_docs") >= LEAST_GROUP)
+        .filter((F.col("band_docs") >= LEAST_GROUP) | ((F.col("group.name") == "all") & F.col("group.size").isNull()))
+        .select("group.*", "usual_chars", "usual_entropy", "usual_brevity")
+    )
+    wanted = rows.select(*keys).distinct().withColumn("group", F.explode(_groups())).select(*keys, "group.level", "group.name")
+    distance = F.coalesce(F.abs(F.col("size") - F.col("band_size")), F.lit(0))
+    order = F.struct("level", distance, "size")
+    borrowed = (F.col("level") > 0) | (distance > 0)
+    found = F.struct("usual_chars", "usual_entropy", "usual_brevity", borrowed.alias("borrowed"))
+    nearest = wanted.join(values, ["level", "name"]).groupBy(*keys).agg(F.min_by(found, order).alias("usual"))
+    return nearest.select(*keys, "usual.*")
+
+
+def judge(measured: DataFrame) -> DataFrame:
+    """Add ``base_failed`` and ``kept`` to measured documents.
+
+    ``base_failed``: fewer than 50 words, or over half of the words repeated.
+    The rest is kept unless its fertility lies outside the usual band. Longer
+    texts draw on more tokens, so a usual entropy borrowed from documents of
+    another length is moved along the trend of the corpus.
+    """
+    group = F.coalesce("lang", "script")
+    size = F.floor(F.log2(F.greatest("n_words", F.lit(1))))  # noise adds tokens, but few words
+    rows = measured.withColumns(
+        {
+            "band_group": group,
+            "band_size": size,
+            "chars_per_token": F.col("n_chars") / F.greatest("n_tokens", F.lit(1)),
+            "brevity": 1 / F.sqrt(F.greatest("n_words", F.lit(1))),
+            "base_failed": (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")),
+        }
     )
-    usual = stored(usual, "fertility-bands")
+    usual = stored(usual_values(rows), "fertility-bands")
+    slope = rows.filter("not base_failed").agg(F.round(F.regr_slope("token_entropy", "brevity"), 2)).first()[0]
+    trend = F.when(F.col("borrowed"), min(slope or 0.0, 0.0) * (F.col("brevity") - F.col("usual_brevity"))).otherwise(0.0)
     deviation = F.coalesce(
         (1 - F.col("chars_per_token") / F.col("usual_chars")) / FERTILITY_TOLERANCE
-        + (F.col("usual_entropy") - F.col("token_entropy")) / ENTROPY_TOLERANCE,
+        + (F.col("usual_entropy") + trend - F.col("token_entropy")) / ENTROPY_TOLERANCE,
         F.lit(0.0),
     )
-    base_failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return (
-        rows.join(usual, ["band_group", "band_size"], "left")
-        .withColumns({"base_failed": base_failed, "deviation": deviation})
+        rows.join(usual, ["band_group", "script", "band_size"], "left")
+        .withColumn("deviation", deviation)
         .withColumn("kept", ~F.col("base_failed") & (F.col("deviation") <= MOST_DEVIATION) & (F.col("byte_share") <= MOST_BYTE_SHARE))
-        .drop("usual_chars", "usual_entropy", "band_docs", "band_group", "band_size")
+        .select(*measured.columns, "chars_per_token", "base_failed", "deviation", "kept")
     )
 
 
