@@ -24,19 +24,27 @@ FORMS = {
     "access": r"AKIA[A-Z0-9]{16,}+",
     "hex": r"(?<![0-9a-f])[0-9a-f]{24,}+",
 }
-#: Tokens to test: long runs with a digit among the letters.
-TOKEN = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{20,}+={0,2}"
+#: Tokens to test: long runs of the characters that encoded keys consist of.
+TOKEN = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+={0,2}"
 #: Shortest value of an assignment.
 LEAST_VALUE = 6
-#: Alphabets by encoding, the narrowest first.
+#: Alphabets by encoding, the narrowest of each kind first.
 ENCODINGS = {
+    "lower letters": "abcdefghijklmnopqrstuvwxyz",
+    "upper letters": "ABCDEFGHIJKLMNOPQRSTUVWXYZ",
+    "letters": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz",
     "hex": "0123456789abcdef",
     "upper hex": "0123456789ABCDEF",
     "base32": "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
+    "lower base32": "abcdefghijklmnopqrstuvwxyz234567",
+    "base36": "0123456789abcdefghijklmnopqrstuvwxyz",
+    "upper base36": "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ",
     "base62": "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz",
     "base64": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
     "base64 url": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789-_",
 }
+#: Shortest token that is compared with letters alone. In shorter ones the digits may be missing by chance, and long words look random.
+LEAST_LETTERS = 40
 #: Random bits that a token must be able to hold.
 LEAST_BITS = 80
 #: Share of random tokens among those that the tests reject, at most.
@@ -57,15 +65,23 @@ def randomness(token: Column) -> Column:
     fits no encoding or cannot hold enough random bits.
     """
     plain = F.rtrim(token, F.lit("="))
-    alphabet = F.coalesce(
-        *(F.when(F.length(F.translate(plain, letters, "")) == 0, F.lit(letters)) for letters in ENCODINGS.values())
-    )
-    sized = F.struct(
-        F.transform(F.split(plain, ""), lambda c: (F.position(c, alphabet) - 1).cast("double")).alias("codes"),
-        F.length(alphabet).cast("double").alias("letters"),
-        F.length(plain).cast("double").alias("n"),
-    )
-    return F.element_at(F.transform(F.array(sized), _battery), 1)
+
+    def fits(letters: str) -> Column:
+        least = LEAST_LETTERS if letters.isalpha() else 0
+        return (F.length(plain) >= least) & (F.length(F.translate(plain, letters, "")) == 0)
+
+    alphabet = F.coalesce(*(F.when(fits(letters), F.lit(letters)) for letters in ENCODINGS.values()))
+
+    def sized(x: Column) -> Column:
+        return F.struct(
+            F.transform(F.split(x["plain"], ""), lambda c: (F.position(c, x["alphabet"]) - 1).cast("double")).alias("codes"),
+            F.length(x["alphabet"]).cast("double").alias("letters"),
+            F.length(x["plain"]).cast("double").alias("n"),
+        )
+
+    # Each step is an array of one, so that its values are computed once and not for every character.
+    read = F.array(F.struct(plain.alias("plain"), alphabet.alias("alphabet")))
+    return F.element_at(F.transform(F.transform(read, sized), _battery), 1)
 
 
 def _battery(x: Column) -> Column:
