@@ -4,7 +4,8 @@ Regular expressions propose spans. Validators confirm them: value ranges for
 network addresses, the Luhn checksum for payment cards, mod 97 for bank
 accounts, digit counts for phone numbers. Each kind has a prior score, a
 checksum raises it, and words shortly before the span that name such data
-raise it further. Everything runs on Spark's own functions.
+raise it further, also for the spans that follow in the same list. Everything
+runs on Spark's own functions.
 """
 
 from __future__ import annotations
@@ -14,8 +15,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.llm.spans import add_matches
+from eventlens.llm.spans import CONTEXT, add_matches
 
+SCORED = "array<struct<start:int,end:int,text:string,score:double>>"
 #: Spans that score less are dropped.
 LEAST_SCORE = 0.5
 #: What a context word before a span adds to its score.
@@ -110,14 +112,21 @@ def find_personal_data(docs: DataFrame, kinds: dict[str, Kind] = KINDS) -> DataF
 
 
 def _scored(spans: Column, kind: Kind) -> Column:
-    """Spans that pass their check and score enough, with their score in place of the context."""
+    """Spans that pass their check and score enough, with their score in place of the context.
 
-    def score(span: Column) -> Column:
-        near = F.lower(span["before"]).rlike(kind.context)
-        return F.least(F.lit(1.0), kind.score + F.when(near, F.lit(CONTEXT_BONUS)).otherwise(F.lit(0.0)))
+    A span that follows another within the reach of the context belongs to the
+    same list, and the words before the list count for it too.
+    """
+
+    def step(state: Column, span: Column) -> Column:
+        listed = state["named"] & (span["start"] - state["end"] <= CONTEXT)
+        named = listed | F.lower(span["before"]).rlike(kind.context)
+        score = F.least(F.lit(1.0), kind.score + F.when(named, F.lit(CONTEXT_BONUS)).otherwise(F.lit(0.0)))
+        scored = span.dropFields("before").withField("score", score)
+        return F.struct(named.alias("named"), span["end"].alias("end"), F.array_append(state["spans"], scored).alias("spans"))
 
     valid = F.filter(spans, lambda s: kind.check(s["text"]))
-    scored = F.transform(valid, lambda s: s.dropFields("before").withField("score", score(s)))
-    return F.filter(scored, lambda s: s["score"] >= LEAST_SCORE)
+    start = F.struct(F.lit(False).alias("named"), F.lit(0).alias("end"), F.array().cast(SCORED).alias("spans"))
+    return F.filter(F.aggregate(valid, start, step, lambda state: state["spans"]), lambda s: s["score"] >= LEAST_SCORE)
 
 

@@ -19,8 +19,9 @@ def add_matches(df: DataFrame, text: str, patterns: dict[str, str]) -> DataFrame
     """Add an array column of matches for each named pattern.
 
     Matches are leftmost and do not overlap. Each has ``start``, ``end``
-    (exclusive), its ``text`` and the characters just ``before`` it. Patterns
-    are Java regular expressions and must not match the empty string.
+    (exclusive), its ``text`` and the characters just ``before`` it, which can
+    be part of an earlier match. Patterns are Java regular expressions and must
+    not match the empty string.
     """
     df = df.withColumns({name: F.regexp_extract_all(text, F.lit(p), F.lit(0)) for name, p in patterns.items()})
     return df.withColumns({name: _placed(F.col(text), F.col(name), p) for name, p in patterns.items()})
@@ -32,12 +33,14 @@ def _placed(text: Column, found: Column, pattern: str) -> Column:
     def step(state: Column, piece: Column) -> Column:
         start = state["at"] + F.length(piece["gap"])
         end = start + F.length(piece["match"])
-        span = F.struct(start.alias("start"), end.alias("end"), piece["match"].alias("text"), F.right(piece["gap"], F.lit(CONTEXT)).alias("before"))
-        return F.struct(end.alias("at"), F.array_append(state["spans"], span).alias("spans"))
+        before = F.right(F.concat(state["last"], piece["gap"]), F.lit(CONTEXT))
+        span = F.struct(start.alias("start"), end.alias("end"), piece["match"].alias("text"), before.alias("before"))
+        last = F.right(F.concat(before, piece["match"]), F.lit(CONTEXT))
+        return F.struct(end.alias("at"), last.alias("last"), F.array_append(state["spans"], span).alias("spans"))
 
     gaps = F.slice(F.split(text, pattern, -1), F.lit(1), F.size(found))
     pieces = F.zip_with(gaps, found, lambda gap, match: F.struct(gap.alias("gap"), match.alias("match")))
-    start = F.struct(F.lit(0).alias("at"), none.alias("spans"))
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("last"), none.alias("spans"))
     return F.when(F.size(found) > 0, F.aggregate(pieces, start, step, lambda state: state["spans"])).otherwise(none)
 
 
