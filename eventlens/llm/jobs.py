@@ -28,6 +28,7 @@ from eventlens.llm import (
     quality,
     shared_lines,
     top_k,
+    web_pages,
 )
 from eventlens.llm.common import held_out
 from eventlens.llm.spans import labelled, written
@@ -111,3 +112,8 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 best matches of every twentieth vector among all others."""
     vectors = read_table(spark, data_dir, "embeddings").select("vec_id", top_k.scaled(F.col("embedding")).alias("vector"))
     return top_k.top_k(vectors, F.col("vec_id") % 20 == 0, 20)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return web_pages.extract_pages(read_table(spark, data_dir, "pages")).select("page_id", "url", "text", "n_chars")
