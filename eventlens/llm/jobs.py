@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from eventlens.llm import (
     byte_pairs,
+    centroids,
     credentials,
     fertility,
     language,
@@ -29,6 +30,7 @@ from eventlens.llm import (
     shared_lines,
     top_k,
     web_pages,
+    whitening,
 )
 from eventlens.llm.common import held_out
 from eventlens.llm.spans import labelled, written
@@ -117,3 +119,16 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page."""
     return web_pages.extract_pages(read_table(spark, data_dir, "pages")).select("page_id", "url", "text", "n_chars")
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eight largest whitened components of every vector."""
+    numbers = F.transform(top_k.scaled(F.col("embedding"), 1024), lambda x: x + 100_000)
+    found = whitening.whiten(read_table(spark, data_dir, "embeddings").select("vec_id", numbers.alias("vector")), 8)
+    return found.withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's cluster out of eight, after ten rounds."""
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", top_k.scaled(F.col("embedding"), 1024).alias("vector"))
+    return centroids.cluster_vectors(vectors.filter(F.size("vector") == 64), 8, 10)
