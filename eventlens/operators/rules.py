@@ -278,7 +278,8 @@ def fan_out(payments: DataFrame, versions: DataFrame, bounded: bool = True, ts:
     )
 
 
-def _verdict(stats: DataFrame) -> DataFrame:
+def verdict(stats: DataFrame) -> DataFrame:
+    """Add the aggregate ``value`` of each frame and whether the rule ``fired``."""
     agg = F.col("aggregator_function_type")
     limit = F.col("limit").cast("decimal(38,8)")
     op = F.col("limit_operator_type")
@@ -329,7 +330,7 @@ def evaluate(
         stats = arrival_stats(normal, partition, ts, seq, "_w_ms", "_v", carry=need)
     else:
         stats = trailing_stats(normal, partition, ts, seq, "_w_ms", "_v")
-    judged = _verdict(stats).select(*carry, "value", "fired")
+    judged = verdict(stats).select(*carry, "value", "fired")
 
     reset_out = count_with_reset(
         resets,

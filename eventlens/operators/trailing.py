@@ -198,7 +198,7 @@ def with_window(rows: DataFrame, minutes: int, name: str = "_w_ms") -> DataFrame
 # Count with reset: a recurrence, evaluated per key in (t, seq) order.
 # ---------------------------------------------------------------------------
 
-_OPS = {
+OPERATORS = {
     "=": lambda a, b: a == b,
     "!=": lambda a, b: a != b,
     ">": lambda a, b: a > b,
@@ -239,8 +239,8 @@ def _reset_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             n = len(history)
             v = Decimal(n) if aggs[i] == "SUM" else Decimal(1)
             hit = False
-            if judges[i] and limits[i] is not None and ops[i] in _OPS:
-                hit = bool(_OPS[ops[i]](v, limits[i]))
+            if judges[i] and limits[i] is not None and ops[i] in OPERATORS:
+                hit = bool(OPERATORS[ops[i]](v, limits[i]))
             if hit:
                 history.clear()
             values.append(v)
@@ -281,8 +281,8 @@ def _reset_batches_by_arrival(batches: Iterator[pd.DataFrame]) -> Iterator[pd.Da
             n = bisect.bisect_right(history, ts[i]) - bisect.bisect_left(history, ts[i] - ws[i])
             v = Decimal(n) if aggs[i] == "SUM" else Decimal(1)
             hit = False
-            if judges[i] and limits[i] is not None and ops[i] in _OPS:
-                hit = bool(_OPS[ops[i]](v, limits[i]))
+            if judges[i] and limits[i] is not None and ops[i] in OPERATORS:
+                hit = bool(OPERATORS[ops[i]](v, limits[i]))
             if hit:
                 history.clear()
             values.append(v)
@@ -349,7 +349,7 @@ def count_with_reset(
 # ---------------------------------------------------------------------------
 
 
-class _Tree:
+class TimeTree:
     """Segment tree over time ranks holding sum, count, min and max."""
 
     def __init__(self, n: int):
@@ -439,7 +439,7 @@ def _sweep(pdf: pd.DataFrame) -> pd.DataFrame:
         times = np.unique(tt)
         rank = np.searchsorted(times, tt).tolist()
         low = np.searchsorted(times, tt - w[a:b], side="left").tolist()
-        tree = _Tree(len(times))
+        tree = TimeTree(len(times))
         for j in range(b - a):
             i = a + j
             tree.add(rank[j], vals[i])

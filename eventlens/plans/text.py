@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from eventlens.functions.text import WHITE_SPACE_CLASS, tokens
 from eventlens.operators.intervals import interval_join
 from eventlens.operators.scans import neighbours
-from eventlens.session import use_utc
+from eventlens.session import run_dir, use_utc
 from eventlens.sources.tables import read_table
-from eventlens.streaming.runner import stream_foreach_batch, table_stream
+from eventlens.streaming.runner import stream_foreach_batch, stream_to_parquet, table_stream
+from eventlens.streaming.waiting import wait_until_known
 
 TEXT_DDL = "line_id bigint, received_at timestamp, line string"
 CONFIG_DDL = "poll_id bigint, polled_at timestamp, rule string"
@@ -88,25 +89,21 @@ def config_asof_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     return tag_with_config(text_lines(spark, data_dir), read_table(spark, data_dir, "config_polls"))
 
 
-def config_tagging_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream text lines and tag each with the configuration polled before it arrived.
+def config_tagging_job(
+    spark: SparkSession, data_dir: str, base: str | None = None, known_until: str | None = None
+) -> DataFrame:
+    """Tag each streamed text line with the configuration polled before it arrived.
 
-    Each micro-batch re-reads the configuration poll log, so polls that
-    arrive while the job runs are picked up without a restart; lines are
-    tagged by their receipt time, not by when the job saw the poll.
+    The polls are a stream too. Lines received after ``known_until`` (now by
+    default) wait for polls that may still arrive; a later run on the same
+    ``base`` continues with what has been added to either stream.
     """
     spark = use_utc(spark)
-    src = table_stream(spark, data_dir, "text_lines", TEXT_DDL)
-    polls_path = f"{data_dir.rstrip('/')}/config_polls.parquet"
-
-    def publish(batch: DataFrame, batch_id: int, root: str) -> None:
-        polls = spark.read.schema(CONFIG_DDL).parquet(polls_path)
-        tag_with_config(batch, polls).write.mode("overwrite").parquet(f"{root}/out/batch={batch_id}")
-
-    root = stream_foreach_batch(spark, src, "config_tagging_job", publish)
-    return spark.read.schema("line_id bigint, line string, config string").parquet(f"{root}/out").select(
-        "line_id", "line", "config"
-    )
+    root = base or run_dir(spark, "config_tagging_job")
+    polls = stream_to_parquet(spark, table_stream(spark, data_dir, "config_polls", CONFIG_DDL), "polls", base=f"{root}/polls")
+    lines = table_stream(spark, data_dir, "text_lines", TEXT_DDL)
+    known = wait_until_known(spark, lines, "line_id", F.col("received_at"), f"{root}/waiting", known_until)
+    return stream_to_parquet(spark, tag_with_config(known, polls), "config_tagging_job", base=root)
 
 
 # --- reference SQL (DuckDB) ---------------------------------------------------

@@ -65,6 +65,12 @@ def stream_foreach_batch(
     return root
 
 
+def batch_outputs(spark: SparkSession, path: str, ddl: str) -> DataFrame:
+    """What ``handle`` of ``stream_foreach_batch`` wrote under ``path``, one folder per batch id, with ``batch``."""
+    ddl = f"{ddl}, batch int"
+    return spark.read.schema(ddl).parquet(path) if is_dir(spark, path) else spark.createDataFrame([], ddl)
+
+
 def _status(spark: SparkSession, path: str):
     p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from eventlens.session import run_dir, use_utc
-from eventlens.streaming.runner import run_available, stream_foreach_batch, table_stream
+from eventlens.streaming.runner import batch_outputs, run_available, stream_foreach_batch, table_stream
 
 RIDE_DDL = (
     "ride_id bigint, is_start boolean, start_time timestamp, end_time timestamp, start_lon float, "
@@ -208,8 +208,6 @@ def ride_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     from pyspark.sql import Window
 
-    from eventlens.streaming.history import outputs
-
     spark = use_utc(spark)
     starts = _table_stream(spark, data_dir, "rides", RIDE_DDL).where(F.col("is_start"))
     counts = starts.groupBy("driver_id").agg(F.count("*").alias("rides"))
@@ -218,6 +216,6 @@ def ride_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         batch.write.mode("overwrite").parquet(f"{root}/updates/batch={batch_id}")
 
     root = stream_foreach_batch(spark, counts, "ride_count_stream", publish, output_mode="update")
-    updates = outputs(spark, f"{root}/updates", "driver_id bigint, rides bigint", ["driver_id", "rides", "batch"])
+    updates = batch_outputs(spark, f"{root}/updates", "driver_id bigint, rides bigint")
     latest = Window.partitionBy("driver_id").orderBy(F.col("batch").desc())
     return updates.withColumn("_r", F.row_number().over(latest)).where("_r = 1").select("driver_id", "rides")
