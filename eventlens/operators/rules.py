@@ -230,6 +230,15 @@ def _literal_rules(side: DataFrame):
     return rows
 
 
+def _window_ms() -> Column:
+    return F.coalesce(F.col("window_minutes").cast("bigint") * 60_000, F.lit(0).cast("bigint"))
+
+
+def may_fire(judge: Column) -> Column:
+    """``judge``, but never for a rule without a window."""
+    return judge & F.col("window_minutes").isNotNull()
+
+
 def fan_out(payments: DataFrame, versions: DataFrame, bounded: bool = True, ts: str = "event_time") -> DataFrame:
     """Copy each payment once per rule version applying to it.
 
@@ -261,7 +270,7 @@ def fan_out(payments: DataFrame, versions: DataFrame, bounded: bool = True, ts:
             _by_key_list(rows, _key_values).alias("_key_vals"),
             _by_key_list(rows, key_text).alias("key"),
             _by_measure(rows).alias("_v"),
-            (F.col("window_minutes").cast("bigint") * 60_000).alias("_w_ms"),
+            _window_ms().alias("_w_ms"),
         )
     joined = interval_join(payments, ts, side, "_from_ms", "_to_ms")
     return joined.select(
@@ -274,7 +283,7 @@ def fan_out(payments: DataFrame, versions: DataFrame, bounded: bool = True, ts:
         key_values_for(F.col("grouping_key_names")).alias("_key_vals"),
         key_text_for(F.col("grouping_key_names")).alias("key"),
         measure_for(F.col("aggregate_field_name")).alias("_v"),
-        (F.col("window_minutes").cast("bigint") * 60_000).alias("_w_ms"),
+        _window_ms().alias("_w_ms"),
     )
 
 
@@ -318,10 +327,10 @@ def evaluate(
     ``order`` is ``event_time`` (frames by event time, ties by arrival) or
     ``arrival`` (a row sees only rows that arrived before it).
     """
-    rows = fanned.withColumn("_judge", judge).withColumn("_kh", F.xxhash64("_key_vals"))
+    rows = fanned.withColumn("_judge", may_fire(judge)).withColumn("_kh", F.xxhash64("_key_vals"))
     partition = [c if c != "_key_vals" else "_kh" for c in partition] + ["_key_vals"]
     resets = rows.where(F.col("aggregate_field_name") == COUNT_WITH_RESET_FIELD)
-    normal = rows.where(F.col("aggregate_field_name") != COUNT_WITH_RESET_FIELD)
+    normal = rows.where(~F.col("aggregate_field_name").eqNullSafe(COUNT_WITH_RESET_FIELD))
 
     need = list(dict.fromkeys([*carry, "aggregator_function_type", "limit_operator_type", "limit", "_judge"]))
     # Only the columns the verdict needs travel through the window sorts.

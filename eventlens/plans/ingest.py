@@ -4,11 +4,12 @@ in batch and as a stream of messages."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventlens.session import run_dir, use_utc
 from eventlens.sources.payments import decode_lines, decode_messages
 from eventlens.sources.tables import read_table
-from eventlens.streaming.runner import run_available, stream_to_parquet, table_stream
+from eventlens.streaming.runner import is_dir, stream_to_parquet, table_stream
 
 MESSAGE_DDL = "msg_id bigint, received_at timestamp, value string"
 
@@ -45,29 +46,22 @@ def message_stream(spark: SparkSession, path: str, fmt: str = "parquet", options
     return reader.load(path)
 
 
-def skip_existing(spark: SparkSession, stream: DataFrame, checkpoint: str) -> None:
-    """Mark everything the feed holds now as consumed, so a later run on this
-    checkpoint delivers only messages added after this point."""
-
-    def _ignore(batch: DataFrame, batch_id: int) -> None:
-        return None
-
-    run_available(stream.writeStream.foreachBatch(_ignore), checkpoint)
-
-
-def message_stream_source(spark: SparkSession, data_dir: str, start: str = "earliest") -> DataFrame:
+def message_stream_source(
+    spark: SparkSession, data_dir: str, start: str = "earliest", base: str | None = None
+) -> DataFrame:
     """Read the payment message feed as a stream, every message exactly once.
 
-    From ``earliest`` all messages are delivered; from ``latest`` the
-    messages present at the start are recorded as consumed in the checkpoint
-    first. Offsets live in the checkpoint, so a restart resumes after the last
-    delivered message.
+    From ``earliest`` all messages are delivered; from ``latest`` only those added
+    after the first run on ``base``, which records the messages it finds as
+    consumed. Offsets live in the checkpoint under ``base``, so a later run there
+    resumes after the last delivered message.
     """
     spark = use_utc(spark)
-    root = run_dir(spark, "message_stream_source")
-    if start == "latest":
-        skip_existing(spark, table_stream(spark, data_dir, "payment_messages", MESSAGE_DDL), f"{root}/checkpoint")
-    elif start != "earliest":
+    root = base or run_dir(spark, "message_stream_source")
+    if start == "latest" and not is_dir(spark, f"{root}/checkpoint"):
+        known = table_stream(spark, data_dir, "payment_messages", MESSAGE_DDL).where(F.lit(False))
+        return stream_to_parquet(spark, known, "message_stream_source", base=root)
+    if start not in ("earliest", "latest"):
         raise ValueError("start must be 'earliest' or 'latest'")
     feed = table_stream(spark, data_dir, "payment_messages", MESSAGE_DDL)
     return stream_to_parquet(spark, feed, "message_stream_source", base=root)

@@ -78,6 +78,8 @@ def parse_rule_feed(
     ``feed`` carries ``seq``, ``effective_at`` and the raw line. Keys and
     measures must name one of ``key_fields`` / ``measure_fields`` (or a
     counting pseudo-field); pass ``None`` to accept any name.
+    A rule may leave out its measure, aggregate, operator, limit or window: it is
+    stored and exported with nulls and never fires.
     Rejects carry ``seq``, ``line`` and ``reason``.
     """
     line = F.col(line_col)
@@ -124,7 +126,6 @@ def parse_rule_feed(
     limit = F.col("_limit_text").try_cast("decimal(18,4)")
     minutes = F.col("_minutes_text").try_cast("int")
     state = F.col("_state")
-    is_rule = state.isin("ACTIVE", "PAUSE")
 
     key_ok = F.lit(True)
     if key_fields is not None:
@@ -157,11 +158,10 @@ def parse_rule_feed(
             "unknown control type",
         )
         .when(not_control & rule_id.isNull(), "missing rule id")
-        .when((agg.isNotNull() & ~agg.isin(*AGGREGATES)) | (is_rule & agg.isNull()), "unknown aggregate")
-        .when((op_given & (op.isNull() | ~op.isin(*known_ops))) | (is_rule & op.isNull()), "unknown operator")
-        .when((field.isNotNull() & ~field_ok) | (is_rule & field.isNull()), "unknown measure")
+        .when(~agg.isin(*AGGREGATES), "unknown aggregate")
+        .when(op_given & (op.isNull() | ~op.isin(*known_ops)), "unknown operator")
+        .when(field.isNotNull() & ~field_ok, "unknown measure")
         .when(not_control & ~key_ok, "unknown key")
-        .when(is_rule & (limit.isNull() | minutes.isNull()), "missing limit or window")
     )
 
     checked = parsed.withColumn("_reason", reason)

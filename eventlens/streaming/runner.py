@@ -38,6 +38,8 @@ def stream_to_parquet(
     out = f"{root}/out"
     writer = stream.writeStream.format("parquet").outputMode(output_mode).option("path", out)
     run_available(writer, f"{root}/checkpoint")
+    if not is_dir(spark, out):  # nothing has arrived yet
+        return spark.createDataFrame([], stream.schema)
     return spark.read.schema(stream.schema).parquet(out)
 
 
@@ -89,12 +91,6 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return status is not None and status.isFile()
 
 
-def delete_dir(spark: SparkSession, path: str) -> None:
-    """Delete a folder that the calling job wrote itself."""
-    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
-
-
 def table_stream(spark: SparkSession, data_dir: str, name: str, ddl: str, max_files: int | None = None) -> DataFrame:
     """Read table ``name`` of ``data_dir`` as a stream of Parquet files.
 

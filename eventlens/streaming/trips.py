@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from eventlens.session import run_dir, use_utc
-from eventlens.streaming.runner import batch_outputs, run_available, stream_foreach_batch, table_stream
+from eventlens.streaming.following import close_stream
+from eventlens.streaming.runner import batch_outputs, run_available, stream_foreach_batch, stream_to_parquet, table_stream
 
 RIDE_DDL = (
     "ride_id bigint, is_start boolean, start_time timestamp, end_time timestamp, start_lon float, "
@@ -174,29 +175,24 @@ def ride_fare_join_job(spark: SparkSession, data_dir: str, base: str | None = No
 
 
 def best_driver_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per hour, the driver with the highest tip total, from the fare stream.
+    """Per hour, the driver with the highest tip total, from the whole fare stream.
 
-    The stream keeps hourly tip totals per driver; after each micro-batch the
-    complete table of totals is ranked and the per-hour winners rewritten, so
-    the output always reflects every fare seen so far.
+    Fares come up to three hours after their ride starts. Once the watermark has
+    passed an hour, its totals go from the first aggregate to the second, its best
+    driver is written, and the hour leaves the state of both.
     """
-    from eventlens.plans.trips import best_driver_per_hour
-
     spark = use_utc(spark)
-    f = _table_stream(spark, data_dir, "fares", FARE_DDL)
+    root = run_dir(spark, "hourly_tips_job")
+    fares = close_stream(_table_stream(spark, data_dir, "fares", FARE_DDL), "start_time", f"{root}/end")
     totals = (
-        f.groupBy(F.window("start_time", "1 hour").alias("w"), "driver_id")
-        .agg(F.sum(F.col("tip").cast("decimal(18,2)")).alias("tips"))
-        .select(F.col("w.end").alias("window_end"), "driver_id", F.col("tips").cast("decimal(28,2)").alias("tips"))
+        fares.withWatermark("start_time", "3 hours")
+        .groupBy(F.window("start_time", "1 hour").alias("hour"), "driver_id")
+        .agg(F.sum(F.col("tip").cast("decimal(18,2)")).cast("decimal(28,2)").alias("tips"))
     )
-
-    def publish(batch: DataFrame, batch_id: int, root: str) -> None:
-        best_driver_per_hour(batch).write.mode("overwrite").parquet(f"{root}/best/batch={batch_id}")
-
-    root = stream_foreach_batch(spark, totals, "hourly_tips_job", publish, output_mode="complete")
-    done = spark.read.parquet(f"{root}/best")
-    last = done.agg(F.max("batch")).first()[0]
-    return done.where(F.col("batch") == last).select("window_end", "driver_id", "tips")
+    best = F.max(F.when(F.col("tips").isNotNull(), F.struct("tips", (-F.col("driver_id")).alias("minus_id"))))
+    winners = totals.groupBy(F.window(F.window_time("hour"), "1 hour").alias("hour")).agg(best.alias("best")).where("best IS NOT NULL")
+    found = winners.select(F.col("hour.end").alias("window_end"), (-F.col("best.minus_id")).alias("driver_id"), "best.tips")
+    return stream_to_parquet(spark, found, "hourly_tips_job", base=root)
 
 
 def ride_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,3 +1,4 @@
+import json
 from decimal import Decimal
 
 import pandas as pd
@@ -189,3 +190,18 @@ def test_rule_messages_must_be_one_json_object(spark):
     rules, rejects = parse_rule_feed(feed)
     assert sorted(r["seq"] for r in rules.collect()) == [0, 1]
     assert {r["seq"]: r["reason"] for r in rejects.collect()} == dict.fromkeys(range(2, 7), "bad json")
+
+
+def test_rules_with_absent_fields_are_stored_and_never_fire(spark):
+    whole = {
+        "aggregateFieldName": "payment_amount", "aggregatorFunctionType": "SUM", "limitOperatorType": "GREATER",
+        "limit": -1, "windowMinutes": 4,
+    }
+    rules = [whole] + [{k: v for k, v in whole.items() if k != left_out} for left_out in whole]
+    lines = [json.dumps({"ruleId": i, "ruleState": "ACTIVE", "groupingKeyNames": ["payee_id"], **r}) for i, r in enumerate(rules)]
+    log = _rules(spark, lines)
+    assert R.rule_versions(log).count() == len(rules)
+    payments = _pay(spark, [(1, 0, "CSH", 10), (2, 1, "CSH", 10)])
+    for judged in (R.lifecycle_evaluations(payments, log), R.lifecycle_evaluations(payments, log, order="arrival")):
+        found = {(r.rule_id, r.arrival_seq, r.fired) for r in judged.collect()}
+        assert found == {(i, seq, i == 0) for i in range(len(rules)) for seq in (1, 2)}

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventlens.operators import rules as R
-from eventlens.plans import logins, text
+from eventlens.plans import ingest, logins, text, trips
 from eventlens.streaming import rules
 
 
@@ -121,3 +121,19 @@ def test_lines_wait_for_the_configuration_of_their_time(spark, sf0001, tmp_path)
     add(polls.where(F.col("polled_at") > F.lit(noon).cast("timestamp")), data, "config_polls")
     found = text.config_tagging_job(spark, data, base)
     assert sorted(map(tuple, found.collect()), key=repr) == sorted(map(tuple, text.config_asof_enrich(spark, sf0001).collect()), key=repr)
+
+
+def test_best_driver_of_every_hour(spark, sf0001):
+    wanted = trips.best_driver_per_hour(trips.hourly_tips(spark, sf0001)).collect()
+    assert sorted(trips.hourly_tips_job(spark, sf0001).collect()) == sorted(wanted)
+
+
+def test_messages_from_the_latest_on(spark, sf0001, tmp_path):
+    data, base = str(tmp_path / "data"), str(tmp_path / "run")
+    messages = spark.read.parquet(f"{sf0001}/payment_messages.parquet")
+    old = F.col("msg_id") % 2 == 0
+    add(messages.where(old), data, "payment_messages")
+    assert ingest.message_stream_source(spark, data, "latest", base).count() == 0
+    add(messages.where(~old), data, "payment_messages")
+    found = ingest.message_stream_source(spark, data, "latest", base)
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, messages.where(~old).collect()))
