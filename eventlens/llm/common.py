@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from eventlens.session import stored
 
-__all__ = ["held_out", "stored", "unit_hash", "utf8"]
+__all__ = ["columns", "held_out", "stored", "unit_hash", "utf8"]
+
+
+def columns(names: Iterable[str]) -> list[Column]:
+    """Columns of these names, whatever characters the names hold."""
+    return [F.col("`" + name.replace("`", "``") + "`") for name in names]
 
 
 def utf8(values: pa.Array) -> list[bytes]:

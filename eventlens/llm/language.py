@@ -30,6 +30,12 @@ WORDS_REMEMBERED = 300_000
 _LETTERS = re.compile(r"[^\W\d_]+")
 
 
+def letter_words(text: str) -> list[str]:
+    """Runs of letters, without the number signs that the pattern takes for letters, such as "²" and "½"."""
+    found = (w if w.isalpha() else "".join(filter(str.isalpha, w)) for w in _LETTERS.findall(text))
+    return [word for word in found if word]
+
+
 def ngrams(word: str, n: int) -> list[str]:
     """The n-grams of a word with a space on either side; for n = 1, its letters."""
     padded = f" {word} " if n > 1 else word
@@ -51,7 +57,7 @@ def count_units(sample: DataFrame) -> DataFrame:
         words: dict[str, Counter] = defaultdict(Counter)
         for batch in batches:
             for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist()):
-                words[lang].update(_LETTERS.findall((text or "").lower()))
+                words[lang].update(letter_words((text or "").lower()))
         for lang, counts in words.items():
             for size in range(LONGEST_NGRAM + 1):
                 units: Counter = Counter()
@@ -86,7 +92,7 @@ class LanguageModel:
 
     def score(self, token: str) -> tuple[np.ndarray, int]:
         """Summed log frequencies of the words in a token for each language, and their number."""
-        words = _LETTERS.findall(token.lower())
+        words = letter_words(token.lower())
         total = np.zeros(len(self.languages))
         for word in words:
             total += self._word(word)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.llm.common import stored, unit_hash
+from eventlens.llm.common import columns, stored, unit_hash
 
 
 def poisson_steps(rate: Column) -> Column:
@@ -58,14 +58,17 @@ def mix_sources(
     that name. A null source is a source of its own. Rows equal in id and text
     are repeated equally often.
     """
-    rates = repetition_rates(docs, weights, power, size).withColumnRenamed("source", "mix_source")
-    columns = [c for c in docs.columns if c != "copy"]
-    drawn = unit_hash(F.lit(seed), F.col("doc_id"), F.col("text"))
-    copies = F.size(F.filter("steps", lambda step: step < F.col("mix_draw")))
+    rates = repetition_rates(docs, weights, power, size)
+    # The documents' own columns stay in one struct, so that none can clash with the columns added here.
+    whole = docs.select(
+        F.struct(*columns(c for c in docs.columns if c != "copy")).alias("doc"),
+        F.col("source").cast("string").alias("of_source"),
+        unit_hash(F.lit(seed), F.col("doc_id"), F.col("text")).alias("draw"),
+    )
+    copies = F.size(F.filter("steps", lambda step: step < F.col("draw")))
     repeated = (
-        docs.withColumn("mix_draw", drawn)
-        .join(rates, F.col("source").cast("string").eqNullSafe(F.col("mix_source")))
-        .select(*columns, "mix_draw", F.posexplode(F.array_repeat(F.lit(0), copies)).alias("copy", "mix_unused"))
-        .withColumn("mix_order", F.xxhash64(F.lit(seed), "mix_draw", "copy"))
+        whole.join(rates, F.col("of_source").eqNullSafe(F.col("source")))
+        .select("doc", "draw", F.posexplode(F.array_repeat(F.lit(0), copies)).alias("copy", "unused"))
+        .withColumn("order", F.xxhash64(F.lit(seed), "draw", "copy"))
     )
-    return repeated.repartition("mix_order").sortWithinPartitions("mix_order").select(*columns, "copy")
+    return repeated.repartition("order").sortWithinPartitions("order").select("doc.*", "copy")

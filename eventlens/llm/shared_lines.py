@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.llm.common import stored, utf8
+from eventlens.llm.common import columns, stored, utf8
 
 #: Keys in one shard of the index, about 5 MB.
 SHARD_KEYS = 200_000
@@ -74,34 +74,46 @@ class PerfectHash:
 class LineIndex:
     """Which document keeps each shared line of one shard."""
 
-    def __init__(self, numbers: PerfectHash, fingerprints: np.ndarray, counts: np.ndarray, keepers: np.ndarray):
+    def __init__(
+        self, numbers: PerfectHash, fingerprints: np.ndarray, counts: np.ndarray, keepers: np.ndarray, repeated: np.ndarray
+    ):
         self.numbers, self.fingerprints, self.counts, self.keepers = numbers, fingerprints, counts, keepers
+        #: Rows (key, fingerprint, keeper) of the few lines whose key is another line's too.
+        self.repeated = repeated
 
     @classmethod
     def build(cls, keys: np.ndarray, fingerprints: np.ndarray, counts: np.ndarray, keepers: np.ndarray) -> LineIndex:
+        _, group, size = np.unique(keys, return_inverse=True, return_counts=True)
+        alone = size[group] == 1  # a perfect hash cannot tell equal keys apart
+        repeated = np.stack([keys.view(np.int64), fingerprints, keepers], axis=1)[~alone]
+        keys, fingerprints, counts, keepers = keys[alone], fingerprints[alone], counts[alone], keepers[alone]
         numbers = PerfectHash.build(keys)
         order = np.argsort(numbers.lookup(keys))
-        return cls(numbers, fingerprints[order], counts[order], keepers[order])
+        return cls(numbers, fingerprints[order], counts[order], keepers[order], repeated)
 
     def keeper_of(self, keys: np.ndarray, fingerprints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Whether each line is in the index, and the document that keeps it."""
         at = self.numbers.lookup(keys)
         known = at >= 0
         known[known] = self.fingerprints[at[known]] == fingerprints[known]
-        return known, self.keepers[np.where(known, at, 0)] if len(self.keepers) else at
+        keepers = self.keepers[np.where(known, at, 0)] if len(self.keepers) else at
+        for key, fingerprint, keeper in self.repeated:
+            same = (keys.view(np.int64) == key) & (fingerprints == fingerprint)
+            known, keepers = known | same, np.where(same, keeper, keepers)
+        return known, keepers
 
     def dump(self) -> bytes:
         out = io.BytesIO()
         bits = {f"level{i}": np.packbits(level) for i, level in enumerate(self.numbers.levels)}
         sizes = np.array([len(level) for level in self.numbers.levels])
-        np.savez(out, sizes=sizes, fingerprints=self.fingerprints, counts=self.counts, keepers=self.keepers, **bits)
+        np.savez(out, sizes=sizes, fingerprints=self.fingerprints, counts=self.counts, keepers=self.keepers, repeated=self.repeated, **bits)
         return out.getvalue()
 
     @classmethod
     def load(cls, data: bytes) -> LineIndex:
         with np.load(io.BytesIO(data)) as saved:
             levels = [np.unpackbits(saved[f"level{i}"], count=int(n)).astype(bool) for i, n in enumerate(saved["sizes"])]
-            return cls(PerfectHash(levels), saved["fingerprints"], saved["counts"], saved["keepers"])
+            return cls(PerfectHash(levels), saved["fingerprints"], saved["counts"], saved["keepers"], saved["repeated"])
 
 
 def line_hashes(text: bytes, min_chars: int) -> tuple[list[bytes], np.ndarray]:
@@ -233,7 +245,7 @@ def drop_shared_lines(docs: DataFrame, min_chars: int = 20, min_documents: int =
                 names=["text", "n_lines", "n_dropped"],
             )
 
-    whole = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"), F.col("doc_id").cast("long").alias("doc_id"))
+    whole = docs.select(F.struct(*columns(docs.columns)).alias("doc"), F.col("doc_id").cast("long").alias("doc_id"))
     found = whole.join(lost.hint("shuffle_hash"), "doc_id", "left").select("doc", without("doc.text", "lost").alias("new"))
-    others = [F.col(f"doc.`{c}`") for c in docs.columns if c not in ("text", "n_lines", "n_dropped")]
+    others = [F.col("doc")[c].alias(c) for c in docs.columns if c not in ("text", "n_lines", "n_dropped")]
     return found.select(*others, "new.text", "new.n_lines", "new.n_dropped")

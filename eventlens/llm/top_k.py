@@ -26,6 +26,8 @@ RANGES = 256
 QUERY_BLOCK = 512
 #: Candidate vectors in a block.
 CANDIDATE_BLOCK = 4096
+#: Parts that the candidate blocks are dealt over; the queries are sent to each.
+PARTS = 32
 #: Stands for the score of a vector with itself, and for "no lowest score".
 OWN = -(2**63)
 
@@ -127,12 +129,14 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
     """
     usable = vectors.filter("vec_id is not null and vector is not null and size(vector) > 0")
     usable = stored(usable.groupBy("vec_id").agg(F.min("vector").alias("vector")).withColumn("low", F.lit(OWN)), "top-k-vectors")
-    others = stored(blocks(usable, CANDIDATE_BLOCK, "other"), "top-k-candidates")
+    part = F.pmod(F.monotonically_increasing_id() + F.spark_partition_id(), F.lit(PARTS)).cast("int")
+    others = stored(blocks(usable, CANDIDATE_BLOCK, "other").withColumn("part", part), "top-k-candidates")
     queries = usable.filter(is_query)
 
     def pairs() -> DataFrame:
         """Every block of queries with every block of candidates: few rows, each one matrix product."""
-        return blocks(queries, QUERY_BLOCK, "query").crossJoin(others).filter("query_width = other_width")
+        sent = blocks(queries, QUERY_BLOCK, "query").withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+        return sent.join(others, "part").filter("query_width = other_width")
 
     most = others.agg(F.max("other_norm")).first()[0] or 0.0
     bound = math.ceil(most * most) + 1  # no inner product is larger than the product of the norms

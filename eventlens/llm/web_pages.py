@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from eventlens.llm.common import columns
+
 #: Elements whose text stands in a block of its own.
 BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer form "
@@ -250,6 +252,6 @@ def extract_pages(pages: DataFrame, html: str = "html") -> DataFrame:
     an empty text. Broken markup is read as browsers do where it matters for
     the text: unclosed elements end with the one around them.
     """
-    others = [F.col(f"`{c}`") for c in pages.columns if c not in ("text", "n_chars")]
-    found = pages.select(*others, main_text(F.col(f"`{html}`")).alias("text"))
+    others = columns(c for c in pages.columns if c not in ("text", "n_chars"))
+    found = pages.select(*others, main_text(pages[html]).alias("text"))
     return found.select("*", F.length("text").cast("long").alias("n_chars"))
