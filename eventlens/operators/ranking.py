@@ -39,3 +39,29 @@ def global_positions(rows: DataFrame, order: Sequence[Column], name: str = "posi
     return out.withColumn(name, (F.col("_offset") + F.col("_local") + 1).cast("bigint")).drop(
         "_id", "_part", "_local", "_offset"
     )
+
+
+def positions_within(rows: DataFrame, groups: Sequence[str], order: Sequence[Column], name: str = "position") -> DataFrame:
+    """Add ``name``: the row's 1-based position in ``order`` among the rows with equal ``groups`` (not null).
+
+    The rows are placed in one global order, so a large group is spread over tasks.
+    """
+    placed = global_positions(rows, [*[F.col(g) for g in groups], *order], "_place")
+    first = stored(placed.groupBy(*groups).agg(F.min("_place").alias("_first")), "group-starts")
+    return placed.join(first, list(groups)).withColumn(name, F.col("_place") - F.col("_first") + 1).drop("_place", "_first")
+
+
+def exact_quantiles(values: DataFrame, group: str, value: str, permilles: Sequence[int]) -> DataFrame:
+    """Per group and permille, the smallest value that at least this share of the group's values do not exceed.
+
+    Returns ``group``, ``permille``, ``value`` and ``size``, the number of
+    values in the group. Null groups and values are left out. The values are
+    written once, then sorted over all tasks.
+    """
+    usable = stored(values.select(group, value).where(F.col(group).isNotNull() & F.col(value).isNotNull()), "quantile-values")
+    placed = global_positions(usable, [F.col(group), F.col(value)], "_place")
+    sizes = placed.groupBy(group).agg(F.min("_place").alias("_first"), F.count("*").alias("size"))
+    wanted = sizes.withColumn("permille", F.explode(F.array(*[F.lit(p) for p in permilles])))
+    place = F.expr("_first + greatest((size * permille + 999) div 1000, 1) - 1")
+    wanted = stored(wanted.select("permille", "size", place.cast("bigint").alias("_place")), "quantile-places")
+    return placed.join(wanted, "_place").select(group, "permille", value, "size")

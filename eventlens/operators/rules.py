@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.rulefields import (
+    COUNT_FIELD,
     COUNT_FIELDS,
     COUNT_WITH_RESET_FIELD,
     MEASURE_TYPE,
@@ -126,9 +127,14 @@ def rule_versions(rule_log: DataFrame) -> DataFrame:
     )
 
 
+def stored_rules(versions: DataFrame) -> DataFrame:
+    """Versions still in force at the end of the log, paused ones included."""
+    return versions.where(F.col("valid_to").isNull())
+
+
 def current_rules(versions: DataFrame) -> DataFrame:
     """Versions still in force at the end of the log, in state ACTIVE."""
-    return versions.where(F.col("valid_to").isNull() & (F.col("rule_state") == "ACTIVE"))
+    return stored_rules(versions).where(F.col("rule_state") == "ACTIVE")
 
 
 def clear_times(rule_log: DataFrame) -> list[int]:
@@ -357,6 +363,22 @@ def evaluate(
     return judged.unionByName(reset_out)
 
 
+def trailing_values(payments: DataFrame, versions: DataFrame) -> DataFrame:
+    """``rule_id`` and ``value`` of every version on every payment, whatever its limit.
+
+    Counting rules count on without a reset. Versions without a measure,
+    aggregate or window have no values.
+    """
+    usable = versions.dropna(subset=["aggregate_field_name", "aggregator_function_type", "window_minutes"])
+    resets = F.col("aggregate_field_name") == COUNT_WITH_RESET_FIELD
+    usable = usable.withColumn("aggregate_field_name", F.when(resets, COUNT_FIELD).otherwise(F.col("aggregate_field_name")))
+    fanned = fan_out(payments, small_table(usable), bounded=False).withColumn("_judge", F.lit(False))
+    need = ["rule_id", "rule_seq", "_key_vals", "event_time", "arrival_seq", "_w_ms", "_v"]
+    fanned = fanned.select(*need, "aggregator_function_type", "limit_operator_type", "limit", "_judge")
+    stats = trailing_stats(fanned, ["rule_id", "rule_seq", "_key_vals"], "event_time", "arrival_seq", "_w_ms", "_v")
+    return verdict(stats).select("rule_id", "value").where("value is not null")
+
+
 ALERT_CARRY = ["rule_id", "rule_seq", "arrival_seq", "transaction_id", "key", "event_time"]
 
 
@@ -364,8 +386,12 @@ def current_rule_evaluations(
     payments: DataFrame, rule_log: DataFrame, extra: list[str] | None = None, order: str = "event_time"
 ) -> DataFrame:
     """Every (payment, current ACTIVE rule) evaluation, fired or not."""
-    versions = small_table(current_rules(rule_versions(small_table(rule_log))))
-    fanned = fan_out(payments, versions, bounded=False)
+    return evaluate_all(payments, current_rules(rule_versions(small_table(rule_log))), extra, order)
+
+
+def evaluate_all(payments: DataFrame, versions: DataFrame, extra: list[str] | None = None, order: str = "event_time") -> DataFrame:
+    """Every (payment, version) evaluation, each version judging all payments."""
+    fanned = fan_out(payments, small_table(versions), bounded=False)
     carry = list(dict.fromkeys(ALERT_CARRY + (extra or [])))
     return evaluate(fanned, ["rule_id", "rule_seq", "_key_vals"], F.lit(True), carry, order=order)
 

@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.rulefields import compare, key_text
 from eventlens.operators import rules as R
+from eventlens.operators.ranking import exact_quantiles, positions_within
+from eventlens.operators.spells import spell_starts
 from eventlens.operators.trailing import count_with_reset, trailing_stats, with_window, arrival_stats
-from eventlens.session import use_utc
+from eventlens.session import stored, use_utc
 from eventlens.sources.rules import RULE_LOG_COLUMNS, parse_rule_feed
 from eventlens.sources.tables import read_table
 
@@ -234,6 +236,71 @@ def rule_alert_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+INCIDENT_BLOCK_MS = 6 * 3_600_000
+
+
+def alert_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts folded into incidents: per rule and key, one for each unbroken spell.
+
+    An alert goes on with the incident before it if it lies within its own
+    rule version's window of the last alert.
+    """
+    ev = R.lifecycle_evaluations(payments(spark, data_dir), rule_log(spark, data_dir), extra=["window_minutes"])
+    return incidents(stored(ev.where("fired"), "alerts"))
+
+
+def incidents(alerts: DataFrame) -> DataFrame:
+    """``alert_incidents`` over given alerts, which are read twice."""
+    window = F.col("window_minutes").cast("bigint") * 60_000
+    spells = spell_starts(alerts, ["rule_id", "key"], ["event_time", "arrival_seq"], window, INCIDENT_BLOCK_MS, "started_ms")
+    out = spells.groupBy("rule_id", "key", "started_ms").agg(
+        F.min_by("arrival_seq", F.struct("event_time", "arrival_seq")).alias("first_arrival_seq"),
+        F.max("event_time").alias("ended_ms"),
+        F.count("*").alias("alerts"),
+        F.max("value").cast("decimal(38,8)").alias("max_value"),
+    )
+    rule = F.col("rule_id").cast("int").alias("rule_id")
+    return out.select(rule, "first_arrival_seq", "key", "started_ms", "ended_ms", "alerts", "max_value")
+
+
+def _all_stored_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rules stored after both rule feeds, paused ones included.
+
+    The messages of ``rule_updates`` are numbered on from those of
+    ``rule_feed``, which come first where both take effect at the same time.
+    """
+    feed, updates = (read_table(use_utc(spark), data_dir, name) for name in ("rule_feed", "rule_updates"))
+    last, first = feed.agg(F.max("seq")).first()[0], updates.agg(F.min("seq")).first()[0]
+    if last is not None and first is not None:
+        updates = updates.withColumn("seq", F.col("seq") - F.lit(first) + F.lit(last + 1))
+    rules, _ = parse_rule_feed(feed.unionByName(updates))
+    return R.stored_rules(R.rule_versions(R.small_table(rules)))
+
+
+CALIBRATION_PERMILLES = (10, 500, 900, 990, 999)
+
+
+def rule_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How high each stored rule's trailing values run, to set its limit before it is activated."""
+    values = R.trailing_values(payments(spark, data_dir), _all_stored_rules(spark, data_dir))
+    found = exact_quantiles(values, "rule_id", "value", CALIBRATION_PERMILLES)
+    return found.select(F.col("rule_id").cast("int").alias("rule_id"), "permille", "value", F.col("size").alias("payments"))
+
+
+def key_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per stored rule and UTC day, the grouping keys by evaluations and alerts; paused rules are judged too."""
+    ev = R.evaluate_all(payments(spark, data_dir), _all_stored_rules(spark, data_dir))
+    day = F.to_date(F.timestamp_millis("event_time")).alias("day")
+    keys = ev.groupBy(F.col("rule_id").cast("int").alias("rule_id"), day, "key").agg(
+        F.count("*").alias("evaluations"), F.count_if("fired").alias("alerts")
+    )
+    keys = stored(keys, "key-loads")
+    totals = stored(keys.groupBy("rule_id", "day").agg(F.sum("evaluations").alias("_all")), "rule-loads")
+    ranked = positions_within(keys, ["rule_id", "day"], [F.desc("evaluations"), F.desc("alerts"), F.col("key")])
+    share = (F.col("evaluations") / F.col("_all")).alias("share")
+    return ranked.join(totals, ["rule_id", "day"]).select("rule_id", "day", "key", "evaluations", "alerts", share, "position")
+
+
 def rule_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """One copy of each payment per rule version in force at its event time."""
     fanned = R.fan_out(payments(spark, data_dir), R.rule_versions(rule_log(spark, data_dir)), bounded=True)
