@@ -141,6 +141,28 @@ def pair_once(spark: SparkSession, data_dir: str) -> DataFrame:
     return pair_once_from(read_table(spark, data_dir, "trip_feed"))
 
 
+def zone_revenue_from(ride_rows: DataFrame, feed: DataFrame) -> DataFrame:
+    """Rides, paid rides and revenue per pickup cell and hour.
+
+    A ride counts once, however often its start was sent, and its fare is that
+    of its first pair on the feed.
+    """
+    cell = geo.cell_of(F.col("start_lon"), F.col("start_lat")).alias("cell")
+    taken = starts(ride_rows).select("ride_id", "start_time", cell).where("cell is not null").dropDuplicates(["ride_id"])
+    fare = pair_once_from(feed).groupBy("ride_id").agg(F.min("ride_seq").alias("pair"), F.min_by("total_fare", "ride_seq").alias("fare"))
+    revenue = F.coalesce(F.sum("fare"), F.lit(0)).cast("decimal(28,2)")
+    report = tumbling_agg(
+        taken.join(fare, "ride_id", "left"), F.col("start_time"), ["cell"], "1 hour",
+        F.count("*").alias("rides"), F.count("pair").alias("paid"), revenue.alias("revenue"),
+    )
+    return report.select("cell", "window_end", "rides", "paid", "revenue")
+
+
+def zone_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rides, paid rides and fare revenue per pickup cell and hour."""
+    return zone_revenue_from(rides(spark, data_dir), read_table(spark, data_dir, "trip_feed"))
+
+
 def overdue_rides_from(r: DataFrame) -> DataFrame:
     """Rides whose START has no END within two hours (an interval anti-join)."""
     s = starts(r).select("ride_id", "driver_id", "start_time").dropDuplicates(["ride_id"])

@@ -51,6 +51,21 @@ def test_pair_once_consumes_both_rows(spark):
     assert {(r.ride_seq, r.fare_seq, r.driver_id) for r in T.pair_once_from(feed).collect()} == {(2, 3, 2), (5, 4, 3)}
 
 
+def test_zone_revenue_charges_each_ride_once(spark):
+    hour = dt.timedelta(hours=1)
+    places = {1: -74.0, 2: -74.0, 3: -74.0, 4: -60.0, 5: -74.0}  # ride 4 starts outside the grid
+    rides = [(i, True, T0 + (hour if i == 5 else 0 * hour), lon, 40.7) for i, lon in places.items()]
+    rides += [rides[0], (1, False, T0, -74.0, 40.7)]
+    feed = [(1, "START", 1, None), (2, "FARE", 1, 10), (3, "START", 1, None), (4, "FARE", 1, 99), (5, "FARE", 2, None), (6, "START", 2, None)]
+    feed += [(7, "START", 4, None), (8, "FARE", 4, 50), (9, "FARE", 5, 3)]
+    feed = spark.createDataFrame(feed, "feed_seq long, kind string, ride_id long, fare int").selectExpr(
+        "*", "1L AS driver_id", "timestamp'2026-03-01' AS start_time", "'CSH' AS payment_type", "1.0 AS tip", "cast(fare AS decimal(10,2)) AS total_fare"
+    )
+    rides = spark.createDataFrame(rides, "ride_id long, is_start boolean, start_time timestamp, start_lon float, start_lat float")
+    got = {(r.window_end, r.rides, r.paid, int(r.revenue)) for r in T.zone_revenue_from(rides, feed).collect()}
+    assert got == {(T0 + hour, 3, 2, 10), (T0 + 2 * hour, 1, 0, 0)}
+
+
 def test_overdue_boundary(spark):
     rows = []
     for rid, minutes in ((1, 119), (2, 120), (3, 121), (4, None)):
