@@ -10,7 +10,8 @@ hot key, or a rule with no key at all, into one task. This module instead cuts
 event time into blocks of width ``W`` per key:
 
 * every row is *home* in block ``b = floor(t / W)`` and is copied once, as
-  *context*, into block ``b + 1``;
+  *context*, into block ``b + 1``. Neighbouring blocks of short windows are sent
+  to the same task, so most rows travel once and are copied there;
 * the frame of a home row is then the prefix of its own block up to it (a
   running aggregate in ``(t, seq)`` order) plus the suffix of the previous
   block from ``t - W`` (a running aggregate over the context rows in
@@ -101,47 +102,71 @@ def trailing_stats(
     if setting:
         max_block_ms = int(float(setting) * 60_000)
     if max_block_ms is None:
-        k = F.lit(1).cast("bigint")
+        k = span = F.lit(1).cast("bigint")
     else:
         k = _sub_blocks(F.col(window_ms), max_block_ms)
-    staged = rows.withColumn("_k", k)
-    width = f"greatest({_q(window_ms)} div `_k`, cast(1 as bigint))"
-    base = staged.withColumn("_b0", block_of(t, width))
-    home = base.withColumn("_role", F.lit(_HOME)).withColumn("_b", F.col("_b0")).withColumn(
-        "_o1", F.col(t) - F.col(window_ms)
-    )
-    context = base.select(
-        *dict.fromkeys([*keys, t, seq, window_ms, value, "_k", "_b0"]),
-        (F.col("_b0") + F.col("_k")).alias("_b"),
-        F.lit(_CONTEXT).alias("_role"),
-        F.col(t).alias("_o1"),
-    )
-    both = home.unionByName(context, allowMissingColumns=True)
+        span = F.greatest(F.expr(f"{max_block_ms}L div _width"), F.lit(1).cast("bigint"))
+    staged = rows.withColumn("_k", k).withColumn("_width", F.expr(f"greatest({_q(window_ms)} div `_k`, cast(1 as bigint))"))
+    base = staged.withColumn("_span", F.when(F.col("_k") > 1, 1).otherwise(span)).withColumn("_b0", block_of(t, "`_width`"))
+    payload = [c for c in rows.columns if c not in {*keys, t, seq, window_ms, value}]
+    shared = [*dict.fromkeys([*keys, t, seq, window_ms, value])]
+    packed = F.struct(*[F.col(c) for c in payload]) if payload else F.lit(None).cast("boolean")  # null in copies
+
+    # A row is sent once for each span it is needed in, and copied into the next block only there.
+    home_part = block_of("_b0", "`_span`")
+    next_part = F.expr("(`_b0` + `_k` - pmod(`_b0` + `_k`, `_span`)) div `_span`")
+    sent = base.select("*", home_part.alias("_home_part"), F.explode(F.array_distinct(F.array(home_part, next_part))).alias("_part"))
+    sent = sent.select(*shared, "_k", "_b0", "_span", "_part", F.when(F.col("_part").eqNullSafe(F.col("_home_part")), packed).alias("_row"))
     if max_block_ms is not None:
         # The k - 1 whole blocks between a row's block and the block k back:
-        # their totals, one row per (key, block), travel with the same
-        # exchange and reach the block's rows through a partition aggregate.
-        wide = base.where(F.col("_k") > 1)
-        totals = wide.groupBy(*keys, F.col("_b0").alias("_tb"), "_k").agg(
+        # their totals, one row per (key, block) that has rows, travel with the
+        # same exchange. Blocks are numbered in steps of 32 / k, so that one
+        # frame length suits every k.
+        wide = base.where("_k > 1 and _b0 is not null")
+        totals = wide.groupBy(*keys, "_b0", "_k").agg(
             F.sum(value).alias("_t_sum"), F.count(value).alias("_t_cnt"),
             F.min(value).alias("_t_min"), F.max(value).alias("_t_max"),
         )
-        spread = totals.select(
-            *keys, "_t_sum", "_t_cnt", "_t_min", "_t_max",
-            F.explode(F.sequence(F.col("_tb") + 1, F.col("_tb") + F.col("_k") - 1)).alias("_b"),
+        between = (
+            Window.partitionBy(*keys)
+            .orderBy(F.expr(f"_b0 * ({MAX_SUB_BLOCKS}L div _k)"))
+            .rangeBetween(1 - MAX_SUB_BLOCKS, -1)
         )
-        middle = spread.groupBy(*keys, "_b").agg(
-            F.sum("_t_sum").alias("_m_sum"), F.sum("_t_cnt").alias("_m_cnt"),
-            F.min("_t_min").alias("_m_min"), F.max("_t_max").alias("_m_max"),
-        ).withColumn("_role", F.lit(_MIDDLE))
-        both = both.unionByName(middle, allowMissingColumns=True)
+        middle = totals.select(
+            *keys, "_k", "_b0", F.lit(1).cast("bigint").alias("_span"), F.col("_b0").alias("_part"),
+            F.struct(
+                F.sum("_t_sum").over(between).alias("sum"), F.sum("_t_cnt").over(between).alias("cnt"),
+                F.min("_t_min").over(between).alias("min"), F.max("_t_max").over(between).alias("max"),
+            ).alias("_middle"),
+        ).where("_middle.cnt > 0")
+        sent = sent.unionByName(middle, allowMissingColumns=True)
+    else:
+        sent = sent.withColumn("_middle", F.lit(None).cast("struct<sum:decimal(38,8),cnt:bigint,min:decimal(38,8),max:decimal(38,8)>"))
+
+    def role(number: int, block: str, at: Column) -> Column:
+        return F.struct(F.lit(number).alias("_role"), F.expr(block).alias("_b"), at.cast("bigint").alias("_o1"))
+
+    home, context = role(_HOME, "_b0", F.col(t) - F.col(window_ms)), role(_CONTEXT, "_b0 + _k", F.col(t))
+    roles = F.when(F.col("_middle").isNotNull(), F.array(role(_MIDDLE, "_b0", F.lit(None)))).otherwise(F.array(home, context))
+    # With an explicit count, small partitions are not merged: their rows double in the task.
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    both = (
+        sent.repartition(parts, *keys, "_part")
+        .select("*", F.explode(roles).alias("_as"))
+        .select("*", "_as.*")
+        .where(F.expr("(_b - pmod(_b, _span)) div _span <=> _part"))
+    )
+    both = both.select(
+        *shared, F.when(F.col("_role") == _HOME, F.col("_row")).alias("_row"), "_part", "_b", "_role", "_o1", "_middle"
+    )
 
-    part = [*keys, "_b"]
+    part = [*keys, "_part", "_b"]
     before = (
         Window.partitionBy(*part)
         .orderBy(F.col("_o1").desc(), F.col("_role").asc())
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
+    # The totals of the blocks between have no time and come first.
     upto = (
         Window.partitionBy(*part)
         .orderBy(F.col(t).asc(), F.col(seq).asc())
@@ -157,34 +182,25 @@ def trailing_stats(
         F.max(cv).over(before).alias("_s_max"),
     )
     staged = staged.select(
-        "*",
+        *[c for c in staged.columns if c != "_middle"],
         F.sum(hv).over(upto).alias("_p_sum"),
         F.count(hv).over(upto).alias("_p_cnt"),
         F.min(hv).over(upto).alias("_p_min"),
         F.max(hv).over(upto).alias("_p_max"),
+        F.first("_middle", ignorenulls=True).over(upto).alias("_middle"),
     )
-    if max_block_ms is not None:
-        whole = Window.partitionBy(*part)
-        staged = staged.select(
-            *[c for c in staged.columns if c not in ("_m_sum", "_m_cnt", "_m_min", "_m_max")],
-            *[F.max(c).over(whole).alias(c) for c in ("_m_sum", "_m_cnt")],
-            F.min("_m_min").over(whole).alias("_m_min"),
-            F.max("_m_max").over(whole).alias("_m_max"),
-        )
-    else:
-        staged = staged.select("*", *[F.lit(None).alias(c) for c in ("_m_sum", "_m_cnt", "_m_min", "_m_max")])
     homes = staged.where(F.col("_role") == _HOME)
 
-    sums = [F.col("_s_sum"), F.col("_p_sum"), F.col("_m_sum")]
+    sums = [F.col("_s_sum"), F.col("_p_sum"), F.col("_middle.sum")]
     total = F.when(sums[0].isNull() & sums[1].isNull() & sums[2].isNull(), F.lit(None)).otherwise(
         F.coalesce(sums[0], F.lit(0)) + F.coalesce(sums[1], F.lit(0)) + F.coalesce(sums[2], F.lit(0))
     )
     out = homes.select(
-        *rows.columns,
+        *[F.col(f"_row.{_q(c)}").alias(c) if c in payload else F.col(c) for c in rows.columns],
         total.alias("f_sum"),
-        (F.col("_s_cnt") + F.col("_p_cnt") + F.coalesce(F.col("_m_cnt"), F.lit(0))).alias("f_cnt"),
-        F.least(F.col("_s_min"), F.col("_p_min"), F.col("_m_min")).alias("f_min"),
-        F.greatest(F.col("_s_max"), F.col("_p_max"), F.col("_m_max")).alias("f_max"),
+        (F.col("_s_cnt") + F.col("_p_cnt") + F.coalesce(F.col("_middle.cnt"), F.lit(0))).alias("f_cnt"),
+        F.least(F.col("_s_min"), F.col("_p_min"), F.col("_middle.min")).alias("f_min"),
+        F.greatest(F.col("_s_max"), F.col("_p_max"), F.col("_middle.max")).alias("f_max"),
     )
     return out
 

@@ -4,7 +4,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from eventlens.operators.trailing import trailing_stats
+from eventlens.operators.trailing import trailing_stats, with_window
 
 FRAME = (
     "q.k IS NOT DISTINCT FROM p.k AND q.t BETWEEN p.t - p.w AND p.t AND (q.t < p.t OR q.s <= p.s)"
@@ -42,3 +42,31 @@ def test_sub_blocked_frames(spark, sf001, max_block_ms):
         b = [None if x is None or x != x else round(float(x), 4) for x in w[c]]
         assert a == b, c
     assert [int(x) for x in g["f_cnt"]] == [int(x) for x in w["f_cnt"]]
+
+
+def sent_rows(df):
+    """How many rows all exchanges of ``df`` send."""
+    df.sparkSession.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        df = df.select("*")
+        df.collect()
+        nodes, total = [df._jdf.queryExecution().executedPlan()], 0
+        while nodes:
+            node = nodes.pop()
+            sent = node.metrics().get("shuffleRecordsWritten")
+            total += sent.get().value() if sent.isDefined() else 0
+            nodes += [node.children().apply(i) for i in range(node.children().size())]
+        return total
+    finally:
+        df.sparkSession.conf.unset("spark.sql.adaptive.enabled")
+
+
+@pytest.mark.parametrize("minutes, most", [(4320, 5), (60, 1.5)])
+def test_rare_keys_send_few_rows(spark, minutes, most):
+    """However many blocks a window is cut into, and hardly any row twice for a short one."""
+    rows = spark.range(2_000).selectExpr(
+        "id % 200 AS k", "id", "id div 200 * 86400000 + id % 200 * 400000 AS t", "CAST(1 AS decimal(18,4)) AS v"
+    )
+    found = trailing_stats(with_window(rows, minutes), ["k"], "t", "id", "_w_ms", "v")
+    assert found.agg(F.sum("f_cnt")).first()[0] == (2_000 if minutes == 60 else 200 * (1 + 2 + 3 + 7 * 4))
+    assert sent_rows(found) <= most * 2_000
