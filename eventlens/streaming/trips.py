@@ -3,10 +3,11 @@ best-tipped driver per hour, each resumable from its checkpoint."""
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -23,58 +24,54 @@ FARE_DDL = (
     "tip float, tolls float, total_fare float"
 )
 OVERDUE_MS = 120 * 60_000
+#: Rides are dealt over so many states.
+RIDE_GROUPS = 1024
+
+
+def _group() -> Column:
+    return F.pmod(F.xxhash64("ride_id"), F.lit(RIDE_GROUPS))
 
 
 def _table_stream(spark: SparkSession, data_dir: str, name: str, ddl: str) -> DataFrame:
     return table_stream(spark, data_dir, name, ddl)
 
 
-def _overdue_state(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per ride: remember the START and any END times; alert when the
-    watermark passes start + 2 h without an END in [start, start + 2 h]."""
-    (ride_id,) = key
-    if state.exists:
-        has_start, start_ms, driver_id, on_time, ends = state.get
-        ends = list(ends)
-    else:
-        has_start, start_ms, driver_id, on_time, ends = False, 0, 0, False, []
-
-    if state.hasTimedOut:
+def _overdue_state(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Remember each ride's START, and END rows that came before it; alert when
+    the watermark passes start + 2 h without an END in [start, start + 2 h]."""
+    starts, ends = pickle.loads(state.get[0]) if state.exists else (None, None)
+    if not state.hasTimedOut:
+        rows = pd.concat(list(batches), ignore_index=True)
+        new = rows.loc[rows["is_start"], ["ride_id", "start_ms", "driver_id"]].assign(on_time=False)
+        starts = pd.concat([starts, new], ignore_index=True).drop_duplicates("ride_id")
+        ends = pd.concat([ends, rows.loc[~rows["is_start"], ["ride_id", "end_ms"]]], ignore_index=True)
+        both = ends.merge(starts, on="ride_id")
+        in_time = both["end_ms"].between(both["start_ms"], both["start_ms"] + OVERDUE_MS)
+        starts["on_time"] |= starts["ride_id"].isin(both.loc[in_time, "ride_id"])
+        ends = ends[~ends["ride_id"].isin(starts["ride_id"])]
+    reached = state.getCurrentWatermarkMs()
+    decided = starts["start_ms"] + OVERDUE_MS < reached
+    overdue = starts[decided & ~starts["on_time"]]
+    # A ride on time stays until then too, so that a repeated START does not open it again.
+    starts, ends = starts[~decided], ends[ends["end_ms"] >= reached]
+    if len(starts) or len(ends):
+        state.update((pickle.dumps((starts, ends)),))
+        deadlines = [*(starts["start_ms"] + OVERDUE_MS).nsmallest(1), *ends["end_ms"].nsmallest(1)]
+        state.setTimeoutTimestamp(max(int(min(deadlines)), reached + 1))
+    elif state.exists:
         state.remove()
-        if has_start and not on_time:
-            yield pd.DataFrame(
-                {"ride_id": [ride_id], "driver_id": [driver_id], "start_time": [pd.Timestamp(start_ms, unit="ms", tz="UTC")]}
-            )
-        return
-
-    for pdf in batches:
-        for is_start, st, et, drv in zip(pdf["is_start"], pdf["start_ms"], pdf["end_ms"], pdf["driver_id"]):
-            if is_start and not has_start:
-                has_start, start_ms, driver_id = True, int(st), int(drv)
-            elif not is_start:
-                ends.append(int(et))
-    if has_start:
-        on_time = on_time or any(start_ms <= e <= start_ms + OVERDUE_MS for e in ends)
-        ends = []
-        if on_time:
-            state.remove()
-            return
-        deadline = start_ms + OVERDUE_MS
-    else:
-        deadline = max(ends)
-    wm = state.getCurrentWatermarkMs()
-    state.update((has_start, start_ms, driver_id, on_time, ends))
-    state.setTimeoutTimestamp(max(deadline, wm + 1))
-    return
-    yield
+    if len(overdue):
+        start_time = pd.to_datetime(overdue["start_ms"], unit="ms", utc=True)
+        yield overdue[["ride_id", "driver_id"]].assign(start_time=start_time)
 
 
 def long_rides_job(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Alert on the ride stream for each START not ended within two hours.
 
     Event time is the start time of START rows and the end time of END rows,
-    with two hours of allowed disorder. Each ride keeps a small state with an
-    event-time timeout at start + 2 h; the alert is emitted when it fires.
+    with two hours of allowed disorder. The state of each ride is kept until
+    start + 2 h, together with those of other rides, as a call for every single
+    ride would take most of the time; alerts are emitted on an event-time timeout.
     """
     spark = use_utc(spark)
     src = _table_stream(spark, data_dir, "rides", RIDE_DDL)
@@ -86,10 +83,10 @@ def long_rides_job(spark: SparkSession, data_dir: str, base: str | None = None)
         F.unix_millis("end_time").alias("end_ms"),
         F.when(F.col("is_start"), F.col("start_time")).otherwise(F.col("end_time")).alias("event_time"),
     ).withWatermark("event_time", "2 hours")
-    alerts = ev.groupBy("ride_id").applyInPandasWithState(
+    alerts = ev.withColumn("group", _group()).groupBy("group").applyInPandasWithState(
         _overdue_state,
         "ride_id bigint, driver_id bigint, start_time timestamp",
-        "has_start boolean, start_ms bigint, driver_id bigint, on_time boolean, ends array<bigint>",
+        "rides binary",
         "append",
         GroupStateTimeout.EventTimeTimeout,
     )
