@@ -6,6 +6,7 @@ from __future__ import annotations
 import pickle
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -96,49 +97,28 @@ def long_rides_job(spark: SparkSession, data_dir: str, base: str | None = None)
     return spark.read.schema("ride_id bigint, driver_id bigint, start_time timestamp").parquet(f"{root}/out")
 
 
-def _enrich_state(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per ride: keep the START or the fare that came first; emit the pair
-    once both are known, then remember that the ride is done."""
-    (ride_id,) = key
-    if state.exists:
-        done, ride, fare = state.get
-        ride = None if ride is None else tuple(ride)
-        fare = None if fare is None else tuple(fare)
-    else:
-        done, ride, fare = False, None, None
-    out = None
-    for pdf in batches:
-        for side, drv, st, pt, tip, tot in zip(
-            pdf["_side"], pdf["driver_id"], pdf["start_ms"], pdf["payment_type"], pdf["tip"], pdf["total_fare"]
-        ):
-            if done:
-                continue
-            if side == 0 and ride is None:
-                ride = (int(drv), int(st))
-            elif side == 1 and fare is None:
-                fare = (pt, None if pd.isna(tip) else float(tip), None if pd.isna(tot) else float(tot))
-            if ride is not None and fare is not None:
-                done = True
-                out = pd.DataFrame(
-                    {
-                        "ride_id": [ride_id],
-                        "driver_id": [ride[0]],
-                        "start_time": [pd.Timestamp(ride[1], unit="ms", tz="UTC")],
-                        "payment_type": [fare[0]],
-                        "tip": [fare[1]],
-                        "total_fare": [fare[2]],
-                    }
-                )
-    state.update((done, None if done else ride, None if done else fare))
-    if out is not None:
-        yield out
+def _enrich_state(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Keep each ride's START or the fare that came first; emit the pair once
+    both are known, then remember that the ride is done."""
+    done, rides, fares = pickle.loads(state.get[0]) if state.exists else (np.empty(0, dtype=np.int64), None, None)
+    rows = pd.concat(list(batches), ignore_index=True)
+    rows = rows[~rows["ride_id"].isin(done)]
+    is_fare = rows["_side"] == 1
+    rides = pd.concat([rides, rows.loc[~is_fare, ["ride_id", "driver_id", "start_ms"]]]).drop_duplicates("ride_id")
+    fares = pd.concat([fares, rows.loc[is_fare, ["ride_id", "payment_type", "tip", "total_fare"]]]).drop_duplicates("ride_id")
+    pairs = rides.merge(fares, on="ride_id")
+    rides, fares = (waiting[~waiting["ride_id"].isin(pairs["ride_id"])] for waiting in (rides, fares))
+    state.update((pickle.dumps((np.append(done, pairs["ride_id"].to_numpy(dtype=np.int64)), rides, fares)),))
+    if len(pairs):
+        pairs["start_time"] = pd.to_datetime(pairs["start_ms"], unit="ms", utc=True)
+        yield pairs[["ride_id", "driver_id", "start_time", "payment_type", "tip", "total_fare"]]
 
 
 def ride_fare_join_job(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Join each started ride with one of its fares, once, on streams.
 
     START rows and fares are read as streams and merged per ride id in keyed
-    state. A ride waits for its fare, and a fare for its ride, without a time
+    state, which holds many rides at a time. A ride waits for its fare, and a fare for its ride, without a time
     limit; afterwards only a mark stays, so that repeated rows never produce a
     second pair. For many open rides, choose the RocksDB state store
     (``spark.sql.streaming.stateStore.providerClass``).
@@ -152,16 +132,15 @@ def ride_fare_join_job(spark: SparkSession, data_dir: str, base: str | None = No
         F.lit(None).cast("float").alias("total_fare"), F.lit(0).alias("_side"),
     )
     fs = f.select(
-        "ride_id", F.lit(None).cast("bigint").alias("driver_id"), "start_time",
+        "ride_id", F.lit(0).cast("bigint").alias("driver_id"), "start_time",
         "payment_type", "tip", "total_fare", F.lit(1).alias("_side"),
     )
     both = rs.unionByName(fs).withColumn("start_ms", F.unix_millis("start_time"))
     schema = "ride_id bigint, driver_id bigint, start_time timestamp, payment_type string, tip float, total_fare float"
-    pairs = both.groupBy("ride_id").applyInPandasWithState(
+    pairs = both.withColumn("group", _group()).groupBy("group").applyInPandasWithState(
         _enrich_state,
         schema,
-        "done boolean, ride struct<driver_id:bigint,start_ms:bigint>, "
-        "fare struct<payment_type:string,tip:double,total_fare:double>",
+        "rides binary",
         "append",
         GroupStateTimeout.NoTimeout,
     )

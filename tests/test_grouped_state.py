@@ -32,3 +32,11 @@ def test_open_rides_share_states(spark, tmp_path):
     add_rides(spark, data, *((n, True, 600) for n in range(KEYS)))
     assert trips.long_rides_job(spark, data, run).count() == 0
     assert 0 < states(spark, f"{run}/checkpoint") <= trips.RIDE_GROUPS
+
+
+def test_rides_without_a_fare_share_states(spark, tmp_path):
+    data, run = str(tmp_path / "data"), str(tmp_path / "run")
+    add_rides(spark, data, *((n, True, 600) for n in range(KEYS)))
+    spark.createDataFrame([(7, "CSH", None, 2.5)], "ride_id long, payment_type string, tip float, total_fare float").write.parquet(f"{data}/fares.parquet")
+    assert [(r.ride_id, r.tip, r.total_fare) for r in trips.ride_fare_join_job(spark, data, run).collect()] == [(7, None, 2.5)]
+    assert 0 < states(spark, f"{run}/checkpoint") <= trips.RIDE_GROUPS
