@@ -1,7 +1,8 @@
-"""Stream states that hold many keys at a time. All rides here are made up."""
+"""Stream states that hold many keys at a time. All rides and logins here are made up."""
 
 from pyspark.sql import functions as F
 
+from eventlens.plans import logins
 from eventlens.streaming import trips
 
 KEYS = 3_000
@@ -40,3 +41,13 @@ def test_rides_without_a_fare_share_states(spark, tmp_path):
     spark.createDataFrame([(7, "CSH", None, 2.5)], "ride_id long, payment_type string, tip float, total_fare float").write.parquet(f"{data}/fares.parquet")
     assert [(r.ride_id, r.tip, r.total_fare) for r in trips.ride_fare_join_job(spark, data, run).collect()] == [(7, None, 2.5)]
     assert 0 < states(spark, f"{run}/checkpoint") <= trips.RIDE_GROUPS
+
+
+def test_waiting_logins_share_states(spark, tmp_path):
+    data, run = str(tmp_path / "data"), str(tmp_path / "run")
+    rows = spark.range(KEYS).selectExpr(
+        "id AS line_no", "id AS user_id", "'10.0.0.9' AS ip", "'fail' AS event_type", "1600000100L AS event_time", "'{age:30}' AS info"
+    )
+    rows.coalesce(1).write.parquet(f"{data}/logins.parquet")
+    assert logins.stream_login_failures(spark, data, run).count() == 0
+    assert 0 < states(spark, f"{run}/checkpoint") <= 1024
