@@ -49,6 +49,14 @@ def test_csv_keeps_strings(spark):
     assert [r.behavior for r in back.orderBy("user_id").collect()] == values
 
 
+def test_csv_files_stay_small(spark, monkeypatch):
+    monkeypatch.setattr(clickstream, "ROWS_PER_FILE", 100, raising=False)
+    path = run_dir(spark, "csv-files")
+    clickstream.write_behavior_csv(spark.range(1_000).selectExpr("id AS user_id", "id AS item_id", "1 AS category_id", "'pv' AS behavior", "id AS ts"), path)
+    sizes = clickstream.read_behavior_csv(spark, path).groupBy(F.input_file_name()).count().collect()
+    assert sum(r["count"] for r in sizes) == 1_000 and max(r["count"] for r in sizes) <= 200
+
+
 def test_late_lines_are_counted(spark, tmp_path):
     def add(line_id: int, second: int) -> None:
         row = spark.createDataFrame([(line_id, second, "late word")], "line_id long, s long, line string")
