@@ -54,21 +54,24 @@ def publish_alerts(spark: SparkSession, data_dir: str, root: str, fmt: str = "js
     The alert messages are staged as files and a streaming query copies them
     to the feed with a checkpoint, so a restart resumes after the last
     published file and never publishes an alert twice. ``fmt`` is a file
-    format or any installed streaming sink such as ``kafka``.
+    format or any installed streaming sink such as ``kafka``. Files are
+    compressed with gzip unless ``options`` name another ``compression``, as
+    messages repeat their rule and field names.
     """
     staged = f"{root}/staged"
-    msgs = P.json_export(spark, data_dir).select(
-        F.concat_ws("|", F.col("rule_id").cast("string"), F.get_json_object("value", "$.key")).alias("key"),
-        "value",
-        "rule_id",
-        "arrival_seq",
-    )
     if not is_file(spark, f"{staged}/_SUCCESS"):  # an interrupted write leaves a folder without this mark
+        msgs = P.json_export(spark, data_dir).select(
+            F.concat_ws("|", F.col("rule_id").cast("string"), F.get_json_object("value", "$.key")).alias("key"),
+            "value",
+            "rule_id",
+            "arrival_seq",
+        )
         msgs.write.mode("overwrite").parquet(staged)
     stream = spark.readStream.schema(FEED_DDL).parquet(staged)
-    writer = stream.writeStream.format(fmt).options(**(options or {}))
+    writer = stream.writeStream.format(fmt)
     if fmt != "kafka":
-        writer = writer.option("path", f"{root}/feed")
+        writer = writer.option("path", f"{root}/feed").option("compression", "gzip")
+    writer = writer.options(**(options or {}))
     run_available(writer, f"{root}/checkpoint")
 
 

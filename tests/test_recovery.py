@@ -1,5 +1,6 @@
 """Restarts, late rows, odd strings and strict parsing."""
 
+import os
 import shutil
 
 import pytest
@@ -40,6 +41,14 @@ def test_interrupted_staging_is_written_again(spark, sf0001):
     assert spark.read.schema(outputs.FEED_DDL).json(f"{root}/feed").count() > 0
 
 
+def test_published_alerts_are_compressed(spark, sf0001):
+    root = run_dir(spark, "compressed")
+    outputs.publish_alerts(spark, sf0001, root)
+    feed = spark.read.schema(outputs.FEED_DDL).json(f"{root}/feed")
+    size = sum(os.path.getsize(f.removeprefix("file:").replace("///", "/")) for f in feed.inputFiles())
+    assert 0 < 3 * size < feed.selectExpr("sum(octet_length(value))").first()[0]
+
+
 def test_csv_keeps_strings(spark):
     values = [" pv ", "", None, 'say "x", y', "two\nlines", "\ttab", "\\"]
     rows = spark.createDataFrame([(i, i, None, v, i) for i, v in enumerate(values)], clickstream.BEHAVIOR_DDL)
