@@ -74,6 +74,26 @@ def test_many_batches_equal_one(spark, payments, feed, tmp_path):
     assert alerts(rules.alerts_of(spark, root)) == alerts(wanted)
 
 
+def test_history_carries_over_from_run_to_run(spark, payments, feed, tmp_path):
+    data, run = str(tmp_path / "data"), str(tmp_path / "run")
+    add(feed, data, "rule_feed")
+    for part in range(3):
+        add(payments.where((F.col("arrival_seq") * 3 / payments.count()).cast("int") == part), data, "payments")
+        rules.run_rule_stream(spark, data, data, base=run)
+    wanted = R.current_rule_evaluations(payments, rules.read_rule_log(spark, data), order="arrival").where("fired")
+    assert alerts(rules.alerts_of(spark, run)) == alerts(wanted)
+
+
+def test_files_may_be_stored_in_any_order(spark, payments, feed, tmp_path):
+    data = str(tmp_path / "data")
+    add(feed, data, "rule_feed")
+    for part in (2, 0, 1):
+        add(payments.where((F.col("arrival_seq") * 3 / payments.count()).cast("int") == part), data, "payments")
+    root = rules.run_rule_stream(spark, data, data, base=str(tmp_path / "run"))
+    wanted = R.current_rule_evaluations(payments, rules.read_rule_log(spark, data), order="arrival").where("fired")
+    assert alerts(rules.alerts_of(spark, root)) == alerts(wanted)
+
+
 def test_late_payments_are_flagged_or_dropped(spark, payments, feed, tmp_path):
     data = str(tmp_path / "data")
     in_time = (F.col("arrival_seq") % 3 > 0) & (F.col("arrival_seq") < 0.8 * payments.count())
