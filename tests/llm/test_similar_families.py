@@ -44,3 +44,10 @@ def test_links_in_similar_families_are_found(spark, width, percent):
     lost = sum(root[i] != root[j] for i, j in links)
     print("links", len(links), "lost", lost)
     assert len(links) > 400 and lost <= 0.01 * len(links)
+
+
+def test_no_link_is_lost(spark):
+    docs = families(3)
+    table = spark.createDataFrame(docs, "doc_id long, text string")
+    found = near_duplicate_groups(table, 3, 0.85).collect()
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == plain.groups(docs, 3, 85)
