@@ -5,7 +5,7 @@ import random
 import plain
 import pytest
 
-from eventlens.llm.near_duplicates import near_duplicate_groups
+from eventlens.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 
 
 def families(seed: int) -> list[tuple[int, str]]:
@@ -51,3 +51,10 @@ def test_no_link_is_lost(spark):
     table = spark.createDataFrame(docs, "doc_id long, text string")
     found = near_duplicate_groups(table, 3, 0.85).collect()
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == plain.groups(docs, 3, 85)
+
+
+def test_one_text_of_each_group_is_left(spark):
+    docs = families(11)
+    table = spark.createDataFrame(docs, "doc_id long, text string")
+    left = {r["doc_id"] for r in drop_near_duplicates(table).collect()}
+    assert left == {i for i, (_, first) in plain.groups(docs, 5, 80).items() if i == first}
