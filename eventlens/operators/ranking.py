@@ -55,13 +55,21 @@ def exact_quantiles(values: DataFrame, group: str, value: str, permilles: Sequen
     """Per group and permille, the smallest value that at least this share of the group's values do not exceed.
 
     Returns ``group``, ``permille``, ``value`` and ``size``, the number of
-    values in the group. Null groups and values are left out. The values are
-    written once, then sorted over all tasks.
+    values in the group. Null groups and values are left out. Equal values are
+    counted before anything is sent or written, and the counts are added up
+    along the order in two steps, so that no task holds a whole group.
     """
-    usable = stored(values.select(group, value).where(F.col(group).isNotNull() & F.col(value).isNotNull()), "quantile-values")
-    placed = global_positions(usable, [F.col(group), F.col(value)], "_place")
-    sizes = placed.groupBy(group).agg(F.min("_place").alias("_first"), F.count("*").alias("size"))
-    wanted = sizes.withColumn("permille", F.explode(F.array(*[F.lit(p) for p in permilles])))
-    place = F.expr("_first + greatest((size * permille + 999) div 1000, 1) - 1")
-    wanted = stored(wanted.select("permille", "size", place.cast("bigint").alias("_place")), "quantile-places")
-    return placed.join(wanted, "_place").select(group, "permille", value, "size")
+    usable = values.where(F.col(group).isNotNull() & F.col(value).isNotNull())
+    counts = stored(usable.groupBy(group, value).agg(F.count("*").alias("_count")), "quantile-counts")
+    n = int(values.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = stored(counts.repartitionByRange(n, group, value).withColumn("_part", F.spark_partition_id()), "quantile-parts")
+    parts = ranged.groupBy(group, "_part").agg(F.sum("_count").alias("_rows"))
+    along = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("_rows").over(along), F.lit(0)).alias("_before")
+    parts = parts.select(group, "_part", "_rows", before, F.sum("_rows").over(Window.partitionBy(group)).alias("size"))
+    wanted = parts.withColumn("permille", F.explode(F.array(*[F.lit(p) for p in permilles])))
+    wanted = wanted.withColumn("_place", F.expr("greatest((size * permille + 999) div 1000, 1) - _before"))
+    wanted = stored(wanted.where("_place between 1 and _rows").select(group, "_part", "permille", "size", "_place"), "quantile-places")
+    upto = F.sum("_count").over(Window.partitionBy(group, "_part").orderBy(value).rowsBetween(Window.unboundedPreceding, 0))
+    placed = ranged.withColumn("_upto", upto).join(wanted, [group, "_part"])
+    return placed.where("_place > _upto - _count and _place <= _upto").select(group, "permille", value, "size")

@@ -5,10 +5,12 @@ from decimal import Decimal
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 import rule_model
 from eventlens.operators.ranking import exact_quantiles
 from eventlens.plans import payments as P
+from test_trailing import sent_rows
 
 ALERT_DDL = "rule_id int, key string, event_time long, arrival_seq long, window_minutes int, value decimal(38,8)"
 
@@ -94,3 +96,10 @@ def test_key_loads(spark, sf0001, model):
     got = P.key_hotspots(spark, sf0001).collect()
     assert {(r.rule_id, r.day, r.key, r.evaluations, r.alerts, r.position) for r in got} == want
     assert all(abs(r.share - r.evaluations / -sum(n for n, _, _ in days[r.rule_id, r.day])) < 1e-12 for r in got)
+
+
+def test_quantiles_send_equal_values_once(spark):
+    values = spark.range(0, 50_000, 1, 2).select(F.lit(1).alias("g"), (F.col("id") % 10).alias("v"))
+    found = exact_quantiles(values, "g", "v", [1, 500, 501, 1000])
+    assert sorted(map(tuple, found.collect())) == [(1, 1, 0, 50_000), (1, 500, 4, 50_000), (1, 501, 5, 50_000), (1, 1000, 9, 50_000)]
+    assert sent_rows(found) <= 100
