@@ -30,7 +30,8 @@ def spell_starts(rows: DataFrame, keys: Sequence[str], order: Sequence[str], lim
     staged = rows.withColumn("_limit", limit).withColumn("_block", F.floor(F.col(time) / block))
     inside = Window.partitionBy(*keys, "_block").orderBy(*order)
     breaks = F.when(F.col(time) - F.lag(time).over(inside) > F.col("_limit"), F.col(time))
-    staged = staged.withColumn("_break", breaks)
+    so_far = F.max("_break").over(inside.rowsBetween(Window.unboundedPreceding, 0))
+    staged = staged.withColumn("_break", breaks).withColumn("_within", so_far)
 
     first = F.min_by(F.struct(F.col(time).alias("at"), F.col("_limit").alias("limit")), F.struct(*order))
     edges = staged.groupBy(*keys, "_block").agg(first.alias("_first"), F.max(time).alias("_last"), F.max("_break").alias("_inner"))
@@ -46,6 +47,6 @@ def spell_starts(rows: DataFrame, keys: Sequence[str], order: Sequence[str], lim
     )
 
     same = [F.col(k).eqNullSafe(F.col(f"_key{i}")) for i, k in enumerate(keys)]
-    joined = staged.join(edges, reduce(Column.__and__, same, F.col("_block") == F.col("_edge_block")))
-    started = F.coalesce(F.max("_break").over(inside.rowsBetween(Window.unboundedPreceding, 0)), F.col("_carried"))
-    return joined.withColumn(name, started).select(*rows.columns, name)
+    # There is one edge for each block, so a task can look them up without sorting the rows again.
+    joined = staged.join(edges.hint("shuffle_hash"), reduce(Column.__and__, same, F.col("_block") == F.col("_edge_block")))
+    return joined.withColumn(name, F.coalesce("_within", "_carried")).select(*rows.columns, name)

@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 
 from eventlens.operators import baskets as B
 from eventlens.operators.spells import spell_starts
+from test_trailing import sent_rows
 
 
 @settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
@@ -28,6 +29,15 @@ def test_spells_cross_blocks_and_limits_differ_by_row(spark, raw, block):
     assert len(got) == len(rows) and {r.seq: r.started for r in got} == want
 
 
+def test_rows_are_not_sent_again_after_the_edges_are_known(spark):
+    rows = spark.range(10_000).selectExpr("id % 50 AS key", "id AS at", "20L AS most")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as for edges too large to broadcast
+    try:
+        assert sent_rows(spell_starts(rows, ["key"], ["at"], rows["most"], 5_000)) <= 3.2 * 10_000
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 @pytest.mark.parametrize("piece", [3, 1000])
 def test_a_heavy_buyer_and_a_popular_item_are_split(spark, monkeypatch, piece):
     monkeypatch.setattr(B, "PIECE", piece)
